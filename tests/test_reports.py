@@ -1,0 +1,10 @@
+from tests.compare import assert_same
+from tests.conftest import sf_dir
+from wattline.jobs import check_sql
+from wattline.jobs import reports
+
+
+def test_daily_emissions_report_matches_sql(spark, duck_sf001):
+    df = reports.daily_emissions_report(spark, sf_dir())
+    n = assert_same(df, duck_sf001, check_sql("daily_emissions_report"), key=["timestamp"])
+    assert n >= 27
