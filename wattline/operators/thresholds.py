@@ -81,15 +81,21 @@ def _sweeper(days: int, qs: tuple[float, ...], default: tuple[float, ...]):
 
 
 def trailing_percentiles(readings: DataFrame, instants: DataFrame, days: int = 30, qs=(0.2, 0.8),
-                         default=DEFAULT_THRESHOLDS) -> DataFrame:
+                         default=DEFAULT_THRESHOLDS, on_minutes: bool = True) -> DataFrame:
     """Interpolated percentiles of ``power_w`` over ``[at - days, at]`` for every instant ``at``.
 
     ``readings`` has ``ts`` and ``power_w`` (non-null); ``instants`` has
-    ``at`` on whole minutes.  Returns ``at`` and one column per quantile
-    (``p20``, ``p80``); an empty window gives ``default``.
+    ``at``.  With ``on_minutes`` every instant must lie on a whole minute and
+    the partial days are reduced to minute histograms; otherwise they keep
+    each reading's own time, which is exact for any instant.  Returns ``at``
+    and one column per quantile (``p20``, ``p80``); an empty window gives
+    ``default``.
     """
-    r = readings.select(F.date_trunc("minute", "ts").alias("m"), "power_w",
-                        (F.col("ts") == F.date_trunc("minute", "ts")).alias("_on_minute"))
+    if on_minutes:
+        m = F.date_trunc("minute", "ts")
+        r = readings.select(m.alias("m"), "power_w", (F.col("ts") == m).alias("_on_minute"))
+    else:
+        r = readings.select(F.col("ts").alias("m"), "power_w", F.lit(True).alias("_on_minute"))
     minute_hist = r.groupBy("m", "power_w").agg(F.count(F.lit(1)).alias("n"),
                                                 F.count_if("_on_minute").alias("n0"))
     day_hist = minute_hist.groupBy(F.to_date("m").alias("day"), "power_w").agg(F.sum("n").alias("n"))
