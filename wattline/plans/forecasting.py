@@ -58,22 +58,35 @@ def _windows(window: int, step_min: int, keys: list[str]):
     return build
 
 
+def bucket_stats(readings: DataFrame, keys: Sequence[str] = (), step_min: int = STEP_MIN) -> DataFrame:
+    """Per (key, bucket): sum, count and latest time of readings, with the part exactly on the bucket start."""
+    b = floor_to_minutes(F.col("ts"), step_min)
+    on_start = F.col("ts") == F.col("bucket")
+    return (readings.withColumn("bucket", b).groupBy(*keys, "bucket").agg(
+        F.sum("power_w").alias("s"), F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.when(on_start, F.col("power_w"))), F.lit(0.0)).alias("s0"),
+        F.count_if(on_start).alias("n0"), F.max("ts").alias("tmax")))
+
+
+def merge_stats(stats: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Combine partial bucket statistics (for example one set per micro-batch)."""
+    return stats.groupBy(*keys, "bucket").agg(F.sum("s").alias("s"), F.sum("n").alias("n"),
+                                              F.sum("s0").alias("s0"), F.sum("n0").alias("n0"),
+                                              F.max("tmax").alias("tmax"))
+
+
 def forecast_runs(spark: SparkSession, readings: DataFrame, runs: DataFrame, models: dict[str, dict],
                   keys: Sequence[str] = (), step_min: int = STEP_MIN, window: int = WINDOW,
-                  lookback_min: int = LOOKBACK_MIN, hidden: int = 64) -> DataFrame:
+                  lookback_min: int = LOOKBACK_MIN, hidden: int = 64, stats: DataFrame | None = None) -> DataFrame:
     """Forecast for every run (``timestamp_from``) and key with readings in the look-back.
 
-    ``readings`` has ``ts``, ``power_w`` and the key columns.  Returns
-    ``timestamp_from``, keys, ``points``, ``last_reading_age_s``, ``status``
-    and ``predicted_power_w`` (null when fewer than ``window`` points).
+    ``readings`` has ``ts``, ``power_w`` and the key columns (or pass
+    ``stats`` from ``bucket_stats``).  Returns ``timestamp_from``, keys,
+    ``points``, ``last_reading_age_s``, ``status`` and ``predicted_power_w``
+    (null when fewer than ``window`` points).
     """
     keys = list(keys)
-    b = floor_to_minutes(F.col("ts"), step_min)
-    on_start = F.col("ts") == F.col("bucket")
-    agg = (readings.withColumn("bucket", b).groupBy(*keys, "bucket").agg(
-        F.sum("power_w").alias("s"), F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(on_start, F.col("power_w"))).alias("s0"), F.count_if(on_start).alias("n0"),
-        F.max("ts").alias("tmax")))
+    agg = stats if stats is not None else bucket_stats(readings, keys, step_min)
     lookback = F.expr(f"INTERVAL {lookback_min} MINUTES")
     pairs = runs.select("timestamp_from", F.explode(F.sequence(F.col("timestamp_from") - lookback,
                                                                 F.col("timestamp_from"),
@@ -81,13 +94,12 @@ def forecast_runs(spark: SparkSession, readings: DataFrame, runs: DataFrame, mod
     j = pairs.join(agg, "bucket")
     first = F.col("bucket") == F.col("timestamp_from") - lookback
     last = F.col("bucket") == F.col("timestamp_from")
-    s0 = F.coalesce(F.col("s0"), F.lit(0.0))
     j = (j.withColumn("_n", F.when(first, F.col("n") - F.col("n0")).when(last, F.col("n0")).otherwise(F.col("n")))
-         .withColumn("_s", F.when(first, F.col("s") - s0).when(last, s0).otherwise(F.col("s")))
+         .withColumn("_s", F.when(first, F.col("s") - F.col("s0")).when(last, F.col("s0")).otherwise(F.col("s")))
          .withColumn("tmax", F.when(last, F.col("timestamp_from")).otherwise(F.col("tmax")))
          .where(F.col("_n") > 0)
          .withColumn("mean", F.col("_s") / F.col("_n")))
-    key_ddl = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in readings.schema.fields if f.name in keys)
+    key_ddl = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in agg.schema.fields if f.name in keys)
     built = (j.select("timestamp_from", *keys, "bucket", "mean", "tmax")
              .groupBy("timestamp_from", *keys)
              .applyInPandas(_windows(window, step_min, keys),
