@@ -53,7 +53,8 @@ def assert_same(spark_df, duck_con, sql: str, key: list[str] | None = None, rel:
     cols = list(spark_df.columns)
     assert cols == names, f"columns differ: {cols} vs {names}"
     lrows, rrows = rows(left, cols), rows(right, cols)
-    sort_cols = [cols.index(k) for k in (key or cols)]
+    lead = [cols.index(k) for k in (key or [])]
+    sort_cols = lead + [i for i in range(len(cols)) if i not in lead]
 
     def sort_key(r):
         return tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in (r[i] for i in sort_cols))

@@ -43,3 +43,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 @pytest.fixture(scope="session")
 def duck_sf001():
     return duck(sf_dir("sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def duck_odd():
+    return duck(os.path.join(DATA_DIR, "odd"))
