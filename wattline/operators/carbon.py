@@ -46,10 +46,10 @@ def carbon_ledger(cleaned: DataFrame, interval_s: int = LEDGER_INTERVAL_S, facto
     df = (df.withColumn("total_co2_kg", F.col("system_co2_kg"))
           .withColumn(CHUNK_COL, time_chunk("ts", chunk_seconds))
           .withColumn("_v", F.coalesce(F.col("total_co2_kg"), F.lit(0.0))))
-    w = (Window.partitionBy("device_id", CHUNK_COL).orderBy("ts", "id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    body = df.withColumn("_local", F.sum("_v").over(w))
-    hours = (df.groupBy("device_id", CHUNK_COL).agg(F.sum("_v").alias("_tot"), F.min("ts").alias("_t"))
+    w = Window.partitionBy("device_id", CHUNK_COL).orderBy("ts", "id")
+    body = (df.withColumn("_local", F.sum("_v").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .withColumn("_last", F.lead(F.lit(1)).over(w).isNull()))
+    hours = (body.where("_last").select("device_id", CHUNK_COL, F.col("_local").alias("_tot"), F.col("ts").alias("_t"))
              .withColumn("_day", F.to_date("_t")).withColumn("_month", F.date_trunc("month", F.col("_t"))))
     before = Window.unboundedPreceding, -1
     hours = hours.select(
@@ -63,7 +63,7 @@ def carbon_ledger(cleaned: DataFrame, interval_s: int = LEDGER_INTERVAL_S, facto
             .withColumn("monthly_cumulative_co2_kg", F.col("_month_off") + F.col("_local"))
             .withColumn("emission_factor", F.lit(float(factor)))
             .withColumn("calculation_interval_seconds", F.lit(int(interval_s)))
-            .drop("_v", "_local", "_day_off", "_month_off", CHUNK_COL))
+            .drop("_v", "_local", "_last", "_day_off", "_month_off", CHUNK_COL))
 
 
 PERIODS = {"day": "day", "week": "week", "month": "month"}

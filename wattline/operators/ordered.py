@@ -40,10 +40,10 @@ def with_previous(df: DataFrame, keys: Sequence[str], ts: str, tie: str, cols: S
 
     Rows are ordered by ``(ts, tie)`` within ``keys``; rows with a null ``ts``
     form their own chunk.  With ``drop_copies`` rows equal in ``(keys, ts,
-    tie)`` (logged twice) are kept once.
+    tie)`` (logged twice) are kept once.  The per-chunk tail table is taken
+    from the windowed rows themselves, so both uses share one shuffle.
     """
     keys = list(keys)
-    tail_cols = list(dict.fromkeys([ts, tie, *cols]))
     chunked = df.withColumn(CHUNK_COL, time_chunk(ts, chunk_seconds))
     w = Window.partitionBy(*keys, CHUNK_COL).orderBy(F.col(ts), F.col(tie))
     body = chunked
@@ -52,19 +52,18 @@ def with_previous(df: DataFrame, keys: Sequence[str], ts: str, tie: str, cols: S
                 .withColumn("_prev_ts", F.lag(ts).over(w))
                 .where(~(F.col("_prev_tie").eqNullSafe(F.col(tie)) & F.col("_prev_ts").eqNullSafe(F.col(ts))))
                 .drop("_prev_tie", "_prev_ts"))
-    body = body.withColumn("_pos", F.row_number().over(w))
+    body = (body.withColumn("_pos", F.row_number().over(w))
+            .withColumn("_last", F.lead(F.lit(1)).over(w).isNull()))
     for c in cols:
         body = body.withColumn(prefix + c, F.lag(c).over(w))
-
-    tails = (chunked.groupBy(*keys, CHUNK_COL)
-             .agg(F.max_by(F.struct(*tail_cols), F.struct(F.col(ts), F.col(tie))).alias("_tail")))
+    tails = body.where("_last").select(*keys, CHUNK_COL, F.struct(*cols).alias("_tail"))
     wc = Window.partitionBy(*keys).orderBy(CHUNK_COL)
     tails = tails.select(*keys, CHUNK_COL, F.lag("_tail").over(wc).alias("_prev_tail"))
     joined = _key_join(body, tails, [*keys, CHUNK_COL])
     for c in cols:
         joined = joined.withColumn(
             prefix + c, F.when(F.col("_pos") == 1, F.col(f"_prev_tail.{c}")).otherwise(F.col(prefix + c)))
-    return joined.drop("_pos", "_prev_tail", CHUNK_COL)
+    return joined.drop("_pos", "_last", "_prev_tail", CHUNK_COL)
 
 
 def running_total(df: DataFrame, keys: Sequence[str], ts: str, tie: str, value: Column, out: str,
@@ -72,20 +71,22 @@ def running_total(df: DataFrame, keys: Sequence[str], ts: str, tie: str, value:
     """Add ``out``: the sum of ``value`` over earlier rows of the key and this row.
 
     Null values add 0.  Per ``(key, chunk)`` a window sums within the chunk;
-    a small per-chunk total table gives each chunk the sum of all earlier
-    chunks of its key.
+    the chunk's own total (its last running sum) feeds a small per-chunk
+    table that gives each chunk the sum of all earlier chunks of its key.
     """
     keys = list(keys)
     v = F.coalesce(value.cast("double"), F.lit(0.0))
     chunked = df.withColumn(CHUNK_COL, time_chunk(ts, chunk_seconds)).withColumn("_v", v)
-    w = (Window.partitionBy(*keys, CHUNK_COL).orderBy(F.col(ts), F.col(tie))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    body = chunked.withColumn("_local", F.sum("_v").over(w))
-    totals = chunked.groupBy(*keys, CHUNK_COL).agg(F.sum("_v").alias("_tot"))
+    w = Window.partitionBy(*keys, CHUNK_COL).orderBy(F.col(ts), F.col(tie))
+    body = (chunked.withColumn("_local", F.sum("_v").over(w.rowsBetween(Window.unboundedPreceding,
+                                                                         Window.currentRow)))
+            .withColumn("_last", F.lead(F.lit(1)).over(w).isNull()))
+    totals = body.where("_last").select(*keys, CHUNK_COL, F.col("_local").alias("_tot"))
     wc = Window.partitionBy(*keys).orderBy(CHUNK_COL).rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(*keys, CHUNK_COL, F.coalesce(F.sum("_tot").over(wc), F.lit(0.0)).alias("_offset"))
     joined = _key_join(body, totals, [*keys, CHUNK_COL])
-    return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop("_v", "_local", "_offset", CHUNK_COL)
+    return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop("_v", "_local", "_offset", "_last",
+                                                                           CHUNK_COL)
 
 
 def sorted_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], fold, schema: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.operators.forecasts import DEFAULT_THRESHOLDS
+from wattline.session import materialize
 
 _SCHEMA = "kind string, at timestamp, m timestamp, power_w double, n long, n0 long"
 
@@ -96,8 +97,9 @@ def trailing_percentiles(readings: DataFrame, instants: DataFrame, days: int = 3
         r = readings.select(m.alias("m"), "power_w", (F.col("ts") == m).alias("_on_minute"))
     else:
         r = readings.select(F.col("ts").alias("m"), "power_w", F.lit(True).alias("_on_minute"))
-    minute_hist = r.groupBy("m", "power_w").agg(F.count(F.lit(1)).alias("n"),
-                                                F.count_if("_on_minute").alias("n0"))
+    # The histogram is read three times (whole days, first and last partial day); store it once.
+    minute_hist = materialize(r.groupBy("m", "power_w").agg(F.count(F.lit(1)).alias("n"),
+                                                            F.count_if("_on_minute").alias("n0")))
     day_hist = minute_hist.groupBy(F.to_date("m").alias("day"), "power_w").agg(F.sum("n").alias("n"))
     ats = instants.select("at").distinct().withColumn("block", F.to_date("at"))
     blocks = ats.select("block").distinct()

@@ -63,3 +63,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Checkpoint ``df`` to the shared folder and continue from the stored copy.
+
+    Used between stages whose helpers read their input more than once, so
+    later stages read stored rows instead of recomputing the whole lineage;
+    it also bounds the work redone after a lost executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
