@@ -131,16 +131,17 @@ def make_sequences(series: DataFrame, window: int = SEQUENCE_WINDOW, step_min: i
     From ``n`` points this yields ``n - window - 1`` rows: the last possible
     window is left out.  The series must be a regular grid (as ``fill_gaps``
     returns it).  Points are grouped in blocks of ``block`` positions; each
-    block also receives the first ``window + 1`` points of the next block, so
-    every window is cut inside one block and the work spreads over blocks.
+    block also receives the ``window + 1`` points that follow it, so every
+    window is cut inside one block and the work spreads over blocks.
     """
     keys = list(keys)
     df = grid_position(series, step_min, keys, ts_col).select(*keys, "_pos", F.col(ts_col).alias("_t"),
                                                               F.col(value_col).alias("_v"))
-    own = df.withColumn("_block", F.floor(F.col("_pos") / block))
-    spill = (df.where((F.col("_pos") >= block) & (F.pmod(F.col("_pos"), F.lit(block)) <= window))
-             .withColumn("_block", F.floor(F.col("_pos") / block) - 1))
-    blocks = own.unionByName(spill)
+    # A window starting at i reads points i .. i + window + 1, so point p is needed by the
+    # blocks holding starts p - window - 1 .. p.
+    first_block = F.greatest(F.floor((F.col("_pos") - window - 1) / block), F.lit(0))
+    blocks = df.withColumn("_block", F.explode(F.sequence(first_block.cast("long"),
+                                                          F.floor(F.col("_pos") / block).cast("long"))))
     w = Window.partitionBy(*keys, "_block").orderBy("_pos")
     frame = w.rowsBetween(Window.currentRow, window - 1)
     seqs = (blocks.withColumn("features", F.collect_list("_v").over(frame))
