@@ -104,3 +104,37 @@ def test_stream_ingest_equals_batch_and_stores_once(spark, folder):
     raw = spark.read.parquet(os.path.join(out, "raw"))
     assert raw.count() == accepted == raw.select("id").distinct().count()
     assert spark.read.parquet(os.path.join(out, "cleaned")).count() == accepted
+
+
+def test_stream_forecast_equals_batch_run(spark, folder):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from wattline.operators import lstm
+    from wattline.plans import forecasting as plan
+    from wattline.sources.streams import stream_table
+    from wattline.streaming.common import run_to_end
+    from wattline.streaming.forecast import forecast_stream
+
+    split_table(folder, "energy_cleaned", ["id"], 3)
+    link_tables(folder, ["forecasts"])
+    # Untrained weights are enough to check that stream and batch agree.
+    models = {"{}": {"params": lstm.init_params(lstm.Shape(64), 3), "min_w": 50.0, "max_w": 800.0,
+                     "epochs_run": 0, "val_loss": 0.0}}
+    out = os.path.join(folder, "out")
+    q = forecast_stream(spark, stream_table(spark, folder, "energy_cleaned", 1), models,
+                        spark.read.parquet(f"{SOURCE}/forecasts.parquet"), out, os.path.join(out, "_ck"))
+    run_to_end(q)
+    made = spark.read.parquet(os.path.join(out, "made")).orderBy("timestamp_from").collect()
+    assert len(made) >= 1
+    last = made[-1]
+    readings = plan.readings_for(spark.read.parquet(f"{SOURCE}/energy_cleaned.parquet"))
+    as_of = readings.agg(F.max("ts")).first()[0]
+    runs = plan.run_times(spark.createDataFrame([(as_of,)], "as_of timestamp"))
+    want = plan.forecast_runs(spark, readings, runs.select("timestamp_from"), models).first()
+    assert last.timestamp_from == want.timestamp_from and last.points == want.points
+    assert abs(last.predicted_power_w - want.predicted_power_w) < 1e-9
+    assert abs(last.last_reading_age_s - want.last_reading_age_s) < 1e-9
+    snaps = [d for d in os.listdir(os.path.join(out, "forecasts"))]
+    assert len(snaps) == len(made)
+    np.testing.assert_allclose(last.predicted_co2_kg, last.predicted_power_w / 1000 / 60 * 0.502)
