@@ -90,8 +90,9 @@ def fit_forecaster(spark: SparkSession, seqs: DataFrame, config: TrainConfig = T
     if not counts or all(t == 0 for t, _ in counts.values()):
         raise ValueError("no training sequences")
     biggest = max(t for t, _ in counts.values())
-    n_shards = shards or max(1, min(spark.sparkContext.defaultParallelism, -(-biggest // 512)),
-                             -(-biggest // MAX_SHARD_ROWS))
+    # Enough shards per key to keep every core busy, never fewer than MAX_SHARD_ROWS allows.
+    per_key_cores = max(1, spark.sparkContext.defaultParallelism // len(counts))
+    n_shards = shards or max(1, min(per_key_cores, -(-biggest // 512)), -(-biggest // MAX_SHARD_ROWS))
     shard = F.pmod(F.xxhash64(F.col("seq_index"), F.lit(config.seed)), F.lit(n_shards)).cast("int")
     data = seqs.select(KEY_COL, "split", "features", "label", shard.alias("_shard"))
     # Range partitioning puts each (key, shard) in its own task; hashing would stack some together.
