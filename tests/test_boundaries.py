@@ -184,3 +184,25 @@ def test_local_text_and_run_times(spark):
         ["2025-10-04 00:30:00", "junk", None]
     runs = run_times(spark.createDataFrame([(dt.datetime(2026, 2, 25, 10, 7, 30),)], "as_of timestamp"), 5).first()
     assert (runs.timestamp_from, runs.timestamp_to) == (dt.datetime(2026, 2, 25, 10, 5), dt.datetime(2026, 2, 25, 10, 10))
+
+
+@pytest.mark.parametrize("chunk_seconds,prefix_rows", [(60, 256), (60, 2), (600, 3), (7, 1)])
+def test_parallel_deadband_equals_sequential_fold(spark, chunk_seconds, prefix_rows):
+    import numpy as np
+    rng = np.random.default_rng(11)
+    t0 = dt.datetime(2026, 2, 10)
+    rows = []
+    for dev in ("a", "b", "hot"):
+        n = 900 if dev == "hot" else 120
+        level = 0.0
+        for i in range(n):
+            # Made-up samples: slow drifts with occasional jumps, so chunk starts often disagree.
+            level += rng.normal(0, 2.5) + (30.0 if rng.random() < 0.02 else 0.0)
+            mem = None if rng.random() < 0.03 else float(4000 + rng.normal(0, 3))
+            rows.append((len(rows), dev, t0 + dt.timedelta(seconds=int(i * 13)), level, float(rng.normal(50, 1)), mem))
+    df = spark.createDataFrame(rows, "id long, device_id string, ts timestamp, cpu_power_watt double, "
+                                     "gpu_power_watt double, memory_used_mb double")
+    want = sorted(r.id for r in activity.deadband_filter(df, chunk_seconds=None).collect())
+    got = sorted(r.id for r in activity.deadband_filter(df, chunk_seconds=chunk_seconds,
+                                                        prefix_rows=prefix_rows).collect())
+    assert got == want
