@@ -64,3 +64,25 @@ def test_risk_summary_sums_to_rows(spark):
     root = sf_dir()
     total = spark.read.parquet(f"{root}/energy_raw.parquet").count()
     assert sum(r.readings for r in fleet.risk_summary(spark, root).collect()) == total
+
+
+@pytest.mark.parametrize("chunk_ids,prefix_rows", [(50, 256), (37, 6), (10, 1), (200, 8)])
+def test_parallel_drift_equals_sequential_fold(spark, chunk_ids, prefix_rows):
+    import random
+
+    from wattline.operators.fingerprint import fingerprint_drift
+    rnd = random.Random(5)
+    # Made-up fingerprints: a stable one, brief excursions and one device that keeps switching.
+    fps = ["0123456789abcdef", "0123456789abcdee", "0123456789abccff", "f123456789abcdef", "ffffffffffffffff"]
+    rows = []
+    for i in range(1500):
+        dev = rnd.choice(["a", "a", "b", "hot", "hot", "hot", None])
+        if dev == "hot":
+            fp = rnd.choice(fps)
+        else:
+            fp = fps[0] if rnd.random() < 0.9 else rnd.choice(fps)
+        rows.append((i, dev, fp))
+    df = spark.createDataFrame(rows, "id long, device_id string, fingerprint string")
+    want = sorted(tuple(r) for r in fingerprint_drift(df, chunk_ids=None).collect())
+    got = sorted(tuple(r) for r in fingerprint_drift(df, chunk_ids=chunk_ids, prefix_rows=prefix_rows).collect())
+    assert got == want
