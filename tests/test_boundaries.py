@@ -206,3 +206,17 @@ def test_parallel_deadband_equals_sequential_fold(spark, chunk_seconds, prefix_r
     got = sorted(r.id for r in activity.deadband_filter(df, chunk_seconds=chunk_seconds,
                                                         prefix_rows=prefix_rows).collect())
     assert got == want
+
+
+def test_scan_power_prunes_event_date_partitions(spark, tmp_path):
+    from wattline.operators.series import scan_power
+    rows = [(1, "2026-02-10T23:30:00.000-02:00", 100.0, dt.date(2026, 2, 10)),
+            (2, "2026-02-12T00:00:00.000Z", 200.0, dt.date(2026, 2, 12)),
+            (3, "2026-02-20T00:00:00.000Z", 300.0, dt.date(2026, 2, 20))]
+    path = str(tmp_path / "cleaned")
+    spark.createDataFrame(rows, "id long, timestamp_utc string, system_power_watt double, event_date date") \
+        .write.partitionBy("event_date").parquet(path)
+    df = scan_power(spark.read.parquet(path), "2026-02-11 00:00:00", "2026-02-13 00:00:00")
+    assert sorted(r.id for r in df.collect()) == [1, 2]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan

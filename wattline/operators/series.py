@@ -29,8 +29,16 @@ def scan_power(cleaned: DataFrame, start=None, end=None, closed: str = "left",
     ``closed='left'`` keeps ``start <= ts < end`` (reports), ``'right'``
     keeps ``start < ts <= end`` (forecast look-back); a missing bound is open.
     """
-    df = cleaned.select("id", *keys, event_time(F.col(time_col)).alias("ts"),
-                        F.col(value_col).cast("double").alias("power_w"))
+    src = cleaned
+    if "event_date" in cleaned.columns:
+        # Tables stored partitioned by event date: prune partitions, with a day of margin for
+        # event-time text written with a zone offset.
+        if start is not None:
+            src = src.where(F.col("event_date") >= F.date_sub(F.to_date(_ts(start)), 1))
+        if end is not None:
+            src = src.where(F.col("event_date") <= F.date_add(F.to_date(_ts(end)), 1))
+    df = src.select("id", *keys, event_time(F.col(time_col)).alias("ts"),
+                    F.col(value_col).cast("double").alias("power_w"))
     df = df.where(F.col("ts").isNotNull() & F.col("power_w").isNotNull())
     lo_ok = {"left": lambda c, v: c >= v, "right": lambda c, v: c > v}[closed]
     hi_ok = {"left": lambda c, v: c < v, "right": lambda c, v: c <= v}[closed]
