@@ -22,8 +22,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattline.llm.recent import Recent
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHED_PIECES = 200_000  # encoded pieces in each of a cache's two generations
 CACHED_PAIRS = 500_000   # answers kept about pairs of tokens
 CACHED_LENGTH = 40       # longer pieces hardly repeat
 
@@ -41,27 +42,6 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-class Recent(dict):
-    """A cache of two generations: when the newer one is full, it replaces the older."""
-
-    def __init__(self):
-        super().__init__()
-        self.older: dict = {}
-
-    def __missing__(self, key):
-        """The older generation's value, or None."""
-        found = self.older.get(key)
-        if found is not None:
-            self.put(key, found)
-        return found
-
-    def put(self, key, value) -> None:
-        if len(self) >= CACHED_PIECES:
-            self.older = dict(self)
-            self.clear()
-        self[key] = value
-
-
 class Encoder:
     """Encodes and decodes texts with the vocabulary and merges of a ``tokenizers`` JSON file's content."""
 

@@ -46,6 +46,7 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "cente
           "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 MAIN = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 @dataclass
@@ -131,7 +132,11 @@ def count_tokens(page: str) -> Counter:
 
 
 def fit_weights(counts: dict[str, int]) -> Weights:
-    """Log odds of lying inside the main text, kept positive for words and negative for tags."""
+    """Log odds of lying inside the main text, kept positive for words and negative for tags.
+
+    Tags cost 0.5 to 3, so that one container seldom seen in labelled pages
+    cannot cut an article off.
+    """
     inside = sum(n for k, n in counts.items() if k[0] == "+") + 1
     outside = sum(n for k, n in counts.items() if k[0] == "-") + 1
 
@@ -139,12 +144,12 @@ def fit_weights(counts: dict[str, int]) -> Weights:
         return math.log((counts.get("+" + name, 0) + 1) / inside) - math.log((counts.get("-" + name, 0) + 1) / outside)
 
     tags = {k[1:] for k in counts if k[1:2] == "<"}
-    return {"word": max(log_odds("word"), 0.2)} | {t: min(log_odds(t) - 1.0, -0.5) for t in tags}
+    return {"word": max(log_odds("word"), 0.2)} | {t: min(max(log_odds(t) - 1.0, -3.0), -0.5) for t in tags}
 
 
 def main_text(page: str, weights: Weights) -> str:
     """Text of the best-scoring run of blocks, one line per block."""
-    blocks = [b for b in read_blocks(page)]
+    blocks = read_blocks(page)
     best, best_range = 0.0, (0, 0)
     total, start = 0.0, 0
     texts = [b.text() for b in blocks]
@@ -162,7 +167,9 @@ def main_text(page: str, weights: Weights) -> str:
 
 
 def widen(blocks: list[Block], first: int, last: int) -> tuple[int, int]:
-    """Take in the rest of a labelled main element that the run reaches into."""
+    """Take in the heading above the run, and the rest of a labelled main element that it reaches into."""
+    if 0 < first < last and not blocks[first - 1].aside and HEADINGS & set(blocks[first - 1].tags):
+        first -= 1
     if any(b.labelled for b in blocks[first:last]):
         while first and blocks[first - 1].labelled:
             first -= 1

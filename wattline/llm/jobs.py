@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import bpe, exact_dedup, hilbert_shards, source_mix
+from wattline.llm import bpe, exact_dedup, hilbert_shards, html_text, neighbours, source_mix, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -47,3 +47,24 @@ def tokenize_documents(spark: SparkSession, root: str, vocabulary_path: str | No
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     """The shard and slot of every document, near others of its source, language and size."""
     return hilbert_shards.shard_documents(_table(spark, root, "documents"))
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic each document is, judged by words that labelled documents mark as toxic."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, _table(spark, root, "labels"))
+    return toxicity.score_documents(docs, model, "score").select(
+        "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every stored web page."""
+    pages = _table(spark, root, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages, text_col="text").select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def find_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = _table(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
