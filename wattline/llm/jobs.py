@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import bpe, exact_dedup, hilbert_shards, html_text, neighbours, source_mix, toxicity
+from wattline.llm import bpe, exact_dedup, hilbert_shards, html_text, jaccard_join, neighbours, source_mix, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -68,3 +68,8 @@ def find_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     vectors = _table(spark, root, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def find_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose texts share at least three quarters of their five-word shingles."""
+    return jaccard_join.near_duplicates(_table(spark, root, "documents"))
