@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import bpe, exact_dedup, hilbert_shards, html_text, jaccard_join, neighbours, source_mix, toxicity
+from wattline.llm import bpe, exact_dedup, hilbert_shards, html_text, jaccard_join, neighbours, repeated_text, source_mix, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -73,3 +73,9 @@ def find_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def find_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose texts share at least three quarters of their five-word shingles."""
     return jaccard_join.near_duplicates(_table(spark, root, "documents"))
+
+
+def remove_repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes or more that occurred earlier."""
+    return repeated_text.remove_repeats(_table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -27,7 +27,8 @@ _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the powers 0 to n - 1, modulo 2**64."""
     out = np.ones(n, dtype=np.uint64)
     done = 1
     with np.errstate(over="ignore"):
@@ -39,8 +40,8 @@ def _powers(base: int, n: int) -> np.ndarray:
     return out
 
 
-_POWERS = _powers(_BASE, PIECE_BYTES + 1)
-_INVERSES = _powers(pow(_BASE, -1, 2**64), PIECE_BYTES + 1)
+_POWERS = powers(_BASE, PIECE_BYTES + 1)
+_INVERSES = powers(pow(_BASE, -1, 2**64), PIECE_BYTES + 1)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
