@@ -36,6 +36,7 @@ LOOKS_LIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 SWAPPED, INSERTED, REPEATED = -0.7, -0.9, -0.7
 
 _SPACED = re.compile(r"(?<!\S)(?:[^\W_][ ._*-]){3,}[^\W_](?!\S)")
+_MAYBE_SPACED = re.compile(r" \w[ ._*-]\w[ ._*-]\w[ ._*-]\w")  # cheap to search for
 _PLAIN = re.compile(r"[^\w$@!|+(€£]*([^\W\d_]+)[^\w]*")
 _LONG_RUN = re.compile(r"(.)\1\1")
 
@@ -117,8 +118,10 @@ def evidence_names(word: str) -> list[str]:
 
 def tokens(text: str) -> set[str]:
     """Distinct lower-case tokens, spaced-out words joined."""
-    text = text.lower()
-    return set(_SPACED.sub(lambda m: re.sub(r"[ ._*-]", "", m[0]), text).split())
+    text = " " + text.lower()
+    if _MAYBE_SPACED.search(text):
+        text = _SPACED.sub(lambda m: re.sub(r"[ ._*-]", "", m[0]), text)
+    return set(text.split())
 
 
 @dataclass
