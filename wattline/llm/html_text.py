@@ -51,10 +51,14 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 @dataclass
 class Block:
-    """Text between two block borders, and the tags read since the block before it."""
+    """Text between two block borders, and the tags read since the block before it.
+
+    ``own`` leaves out tags of elements that are no part of an article.
+    """
 
     parts: list[str] = field(default_factory=list)
     tags: list[str] = field(default_factory=list)
+    own: list[str] = field(default_factory=list)
     aside: bool = False
     labelled: bool = False
 
@@ -97,6 +101,8 @@ def read_blocks(page: str) -> list[Block]:
         elif name == "br":
             now.parts.append(" ")
         now.tags.append(found["close"] + name)
+        if not asides:
+            now.own.append(found["close"] + name)
         if found["close"]:
             depth = next((k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] == name), None)
             if depth is not None:
@@ -154,12 +160,13 @@ def main_text(page: str, weights: Weights) -> str:
     total, start = 0.0, 0
     texts = [b.text() for b in blocks]
     for k, block in enumerate(blocks):
-        cost = sum(weights.get("<" + t, -1.0) for t in block.tags)
-        words = weights["word"] * len(texts[k].split())
+        if block.aside:  # left out in any case, so it hardly counts against a run that goes on behind it
+            total -= 1.0
+            continue
+        cost = sum(weights.get("<" + t, -1.0) for t in block.own)
         if total + cost <= 0:
-            total, start = 0.0, k
-            cost = 0.0
-        total += cost + (-words if block.aside else words)
+            total, start, cost = 0.0, k, 0.0
+        total += cost + weights["word"] * len(texts[k].split())
         if total > best:
             best, best_range = total, (start, k + 1)
     first, last = widen(blocks, *best_range)

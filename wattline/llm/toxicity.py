@@ -156,6 +156,8 @@ class Model:
 
     def score(self, text: str) -> float:
         """0 to 1; 0.5 or more means toxic."""
+        if not self.evidence:
+            return 0.0
         return 1 / (1 + math.exp(min(self.border - self.strength(text), 700.0)))
 
 
