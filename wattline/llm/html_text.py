@@ -150,7 +150,7 @@ def fit_weights(counts: dict[str, int]) -> Weights:
         return math.log((counts.get("+" + name, 0) + 1) / inside) - math.log((counts.get("-" + name, 0) + 1) / outside)
 
     tags = {k[1:] for k in counts if k[1:2] == "<"}
-    return {"word": max(log_odds("word"), 0.2)} | {t: min(max(log_odds(t) - 1.0, -3.0), -0.5) for t in tags}
+    return {"word": max(log_odds("word"), 0.6)} | {t: min(max(log_odds(t) - 1.0, -3.0), -0.5) for t in tags}
 
 
 def main_text(page: str, weights: Weights) -> str:
@@ -161,7 +161,7 @@ def main_text(page: str, weights: Weights) -> str:
     texts = [b.text() for b in blocks]
     for k, block in enumerate(blocks):
         if block.aside:  # left out in any case, so it hardly counts against a run that goes on behind it
-            total -= 1.0
+            total -= 0.5
             continue
         cost = sum(weights.get("<" + t, -1.0) for t in block.own)
         if total + cost <= 0:
