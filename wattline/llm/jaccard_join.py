@@ -14,11 +14,13 @@ same set are one entry throughout, so copies never meet each other.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +30,9 @@ from wattline.session import materialize
 
 WIDTH = 5             # words per shingle
 PERCENT = 75          # least intersection, in percent of the union
-COUNTER_BITS = 18     # the token count table has 2**18 counters
-COUNTER_BLOCKS = 16
+COUNTER_BITS = 22     # the token count table has 2**22 counters
+COUNTER_BLOCKS = 64   # the table is added up in so many parts
+TOKEN_BYTES = 6       # of each hash that travel to a group, enough to tell its tokens apart
 GROUP_SETS = 5_000    # sets in one group; more of a kind make further groups
 
 
@@ -43,15 +46,22 @@ def count_tokens(docs: DataFrame, width: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
         waiting, held = [], 0
+
+        def add_waiting() -> None:
+            nonlocal held
+            if waiting:
+                counters = (np.concatenate(waiting) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+                totals[:] += np.bincount(counters, minlength=len(totals))
+                waiting.clear()
+                held = 0
+
         for batch in batches:
             for found in shingle_sets(batch["text"], width):
                 waiting.append(found)
                 held += len(found)
-                if held > 1 << 20:
-                    totals += np.bincount(np.concatenate(waiting) >> np.uint64(64 - COUNTER_BITS), minlength=len(totals))
-                    waiting, held = [], 0
-        if waiting:
-            totals += np.bincount((np.concatenate(waiting) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(totals))
+                if held > 1 << 21:
+                    add_waiting()
+        add_waiting()
         blocks = totals.reshape(COUNTER_BLOCKS, -1)
         yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_BLOCKS), pa.int32()), pa.array([b.tobytes() for b in blocks])],
                                          names=["block", "counts"])
@@ -60,8 +70,10 @@ def count_tokens(docs: DataFrame, width: int) -> np.ndarray:
         total = sum(np.frombuffer(c, dtype=np.int64) for c in rows["counts"])
         return pd.DataFrame({"block": [rows["block"].iloc[0]], "counts": [total.tobytes()]})
 
-    rows = (docs.mapInArrow(count, "block int, counts binary").groupBy("block").applyInPandas(add, "block int, counts binary")
-            .collect())  # COUNTER_BLOCKS rows, 2 MB in all
+    schema = "block int, counts binary"
+    rows = (docs.mapInArrow(count, schema).withColumn("wave", F.floor(F.spark_partition_id() / 1_000))
+            .groupBy("block", "wave").applyInPandas(add, schema).groupBy("block").applyInPandas(add, schema)
+            .collect())  # COUNTER_BLOCKS rows, 32 MB in all
     blocks = {r["block"]: np.frombuffer(r["counts"], dtype=np.int64) for r in rows}
     size = (1 << COUNTER_BITS) // COUNTER_BLOCKS
     return np.concatenate([blocks.get(k, np.zeros(size, dtype=np.int64)) for k in range(COUNTER_BLOCKS)])
@@ -89,7 +101,7 @@ def name_sets(docs: DataFrame, width: int) -> DataFrame:
 def shared_tokens(docs: DataFrame, width: int, percent: int, counts: np.ndarray, parts: int) -> DataFrame:
     """token and set_key wherever a token is among the first of several different sets."""
     levels = docs.sparkSession.sparkContext.broadcast(  # fixed size: one byte per counter
-        np.minimum(np.log2(counts + 1.0) * 6, 255).astype(np.uint8))
+        np.minimum(np.log2(counts + 1.0) * 8, 255).astype(np.uint8))
 
     def first_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level = levels.value.astype(np.uint64)
@@ -180,35 +192,52 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     named = materialize(name_sets(texts, width))
     entries = materialize(shared_tokens(texts, width, percent, count_tokens(texts, width), parts))
-    # similar sets mostly agree in the smallest hash of their shared tokens
+    nodes = (named.where("set_key is not null").groupBy("set_key")
+             .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n")))
+    # similar sets mostly agree in the smallest hash of their shared tokens; linked sets are at most one size class apart
+    size_class = F.floor(F.log("n") / math.log(100 / percent))
     kinds = entries.groupBy("set_key").agg(F.min(F.xxhash64("token")).alias("kind"))
     sizes = kinds.groupBy("kind").agg(F.count(F.lit(1)).alias("sets"))
-    home = kinds.join(sizes, "kind").select("set_key", F.xxhash64(
-        "kind", F.pmod(F.xxhash64("set_key"), F.ceil(F.col("sets") / GROUP_SETS))).alias("group"))
-    matrix = entries.join(home, "set_key").select("token", "group").distinct()
-    visits = (entries.join(matrix, "token").groupBy("set_key", "group").agg(F.lit(1).alias("__one")).drop("__one")
-              .join(home.withColumnRenamed("group", "home"), "set_key")
-              .select("set_key", "group", (F.col("group") == F.col("home")).alias("at_home")))
-    nodes = named.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"))
-    asked = nodes.join(entries.select("set_key").distinct(), "set_key", "left_semi").where("node is not null")
+    home = kinds.join(sizes, "kind").join(nodes, "set_key").select("set_key", size_class.alias("size_class"), F.xxhash64(
+        "kind", F.pmod(F.xxhash64("set_key"), F.ceil(F.col("sets") / GROUP_SETS))).alias("home"))
+    placed = entries.join(home, "set_key")
+    matrix = placed.select("token", F.col("home").alias("group"), F.col("size_class").alias("group_class")).distinct()
+    visits = materialize(placed.join(matrix, "token").where(F.abs(F.col("size_class") - F.col("group_class")) <= 1)
+                         .select("set_key", "group", (F.col("group") == F.col("home")).alias("at_home")).distinct())
+    busy = visits.groupBy("group").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("group")
+    visits = visits.join(busy, "group", "left_semi")
+    asked = nodes.join(visits, "set_key", "left_semi").where("node is not null")
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            packed = [packer.compress(t) for t in batch["text"].cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(packed, pa.binary())], names=["doc_id", "packed"])
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = zstandard.ZstdDecompressor()
         for batch in batches:
-            sets = [s.tobytes() for s in shingle_sets(batch["text"], width)]
+            read = pa.array([reader.decompress(t) for t in batch["packed"].to_pylist()], pa.binary()).cast(pa.string())
+            sets = [s.view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES].tobytes() for s in shingle_sets(read, width)]
             yield pa.RecordBatch.from_arrays([batch["set_key"], batch["node"], pa.array(sets, pa.binary())],
                                              names=["set_key", "node", "tokens"])
 
-    contents = (texts.join(asked, F.col("doc_id") == F.col("node")).select("set_key", "node", "text")
-                .mapInArrow(read_sets, "set_key long, node long, tokens binary"))
+    contents = (texts.mapInArrow(compress, "doc_id long, packed binary").join(asked, F.col("doc_id") == F.col("node"))
+                .select("set_key", "node", "packed").mapInArrow(read_sets, "set_key long, node long, tokens binary"))
+
+    def tokens_of(packed: bytes) -> np.ndarray:
+        tokens = np.zeros((len(packed) // TOKEN_BYTES, 8), dtype=np.uint8)
+        tokens[:, :TOKEN_BYTES] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, TOKEN_BYTES)
+        return tokens.view(np.uint64).ravel()
 
     def open_group(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("node")
-        sets = [np.frombuffer(t, dtype=np.uint64) for t in rows["tokens"]]
+        sets = [tokens_of(t) for t in rows["tokens"]]
         at_home = rows["at_home"].to_numpy(dtype=bool)
         edges = []
         if len(sets) > 1 and at_home.any():
             union = np.unique(np.concatenate([s for s, h in zip(sets, at_home) if h]))
-            inside = [h or np.isin(s, union, assume_unique=True).sum() >= _needed(len(s), percent) for s, h in zip(sets, at_home)]
+            inside = [h or np.isin(s, union).sum() >= _needed(len(s), percent) for s, h in zip(sets, at_home)]
             chosen = np.flatnonzero(inside)
             if len(chosen) > 1:
                 edges = link_sets(rows["node"].to_numpy()[chosen], [sets[k] for k in chosen], percent)

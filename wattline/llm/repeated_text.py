@@ -38,6 +38,7 @@ from wattline.session import materialize
 
 LENGTH = 100           # bytes of the shortest repeated string that is removed
 GRAM = 25              # bytes of an initial bucket; LENGTH is four times as long
+PART_BYTES = 64 << 20  # text whose entries one task compares; small corpora are split further, into up to 32 parts
 PIECE = 900_000        # bytes worked on at once; positions within fit 20 bits
 NO_ID = np.iinfo(np.int64).max  # stands for a null id, which counts as the last
 
@@ -179,7 +180,13 @@ def _settle(rows: pd.DataFrame, parts: int) -> pd.DataFrame:
     return pd.concat(out)
 
 
-def remove_repeats(docs: DataFrame, parts: int | None = None) -> DataFrame:
+def _parts(texts: DataFrame) -> int:
+    """Number of parts for a corpus of this size."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(1, min(32, size // (4 << 20)), size // PART_BYTES)
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
     """Cut from every text the bytes covered by a LENGTH-byte string that also starts earlier.
 
     ``docs`` has doc_id and text.  Earlier means in a text with a smaller
@@ -189,10 +196,9 @@ def remove_repeats(docs: DataFrame, parts: int | None = None) -> DataFrame:
     null text is empty; null ids count as one, the last; rows that repeat id and
     text are one text and are cut alike; an empty table gives no rows.
     """
-    spark = docs.sparkSession
-    parts = parts or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID))).alias("doc_id"),
                         F.coalesce("text", F.lit("")).alias("text"))
+    parts = _parts(texts)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
