@@ -99,7 +99,7 @@ def name_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def shared_tokens(docs: DataFrame, width: int, percent: int, counts: np.ndarray, parts: int) -> DataFrame:
-    """token and set_key wherever a token is among the first of several different sets."""
+    """token, set_key and number of sets wherever a token is among the first of several different sets."""
     levels = docs.sparkSession.sparkContext.broadcast(  # fixed size: one byte per counter
         np.minimum(np.log2(counts + 1.0) * 8, 255).astype(np.uint8))
 
@@ -140,10 +140,11 @@ def shared_tokens(docs: DataFrame, width: int, percent: int, counts: np.ndarray,
         shared = np.zeros(len(token), dtype=bool)
         shared[1:] |= same
         shared[:-1] |= same
-        return pd.DataFrame({"token": token[shared], "set_key": key[shared]})
+        _, run, sets = np.unique(token, return_inverse=True, return_counts=True)
+        return pd.DataFrame({"token": token[shared], "set_key": key[shared], "sets": sets[run][shared]})
 
     return (docs.mapInArrow(first_tokens, "part int, tokens binary, keys binary").groupBy("part")
-            .applyInPandas(keep_shared, "token long, set_key long"))
+            .applyInPandas(keep_shared, "token long, set_key long, sets long"))
 
 
 def link_sets(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -194,9 +195,9 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     entries = materialize(shared_tokens(texts, width, percent, count_tokens(texts, width), parts))
     nodes = (named.where("set_key is not null").groupBy("set_key")
              .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n")))
-    # similar sets mostly agree in the smallest hash of their shared tokens; linked sets are at most one size class apart
+    # similar sets mostly agree in the token that most others share; linked sets are at most one size class apart
     size_class = F.floor(F.log("n") / math.log(100 / percent))
-    kinds = entries.groupBy("set_key").agg(F.min(F.xxhash64("token")).alias("kind"))
+    kinds = entries.groupBy("set_key").agg(F.max(F.struct("sets", "token")).getField("token").alias("kind"))
     sizes = kinds.groupBy("kind").agg(F.count(F.lit(1)).alias("sets"))
     home = kinds.join(sizes, "kind").join(nodes, "set_key").select("set_key", size_class.alias("size_class"), F.xxhash64(
         "kind", F.pmod(F.xxhash64("set_key"), F.ceil(F.col("sets") / GROUP_SETS))).alias("home"))
