@@ -33,7 +33,7 @@ def hmac_sha256_hex(key: str, message: Column) -> Column:
 
 # Characters that Python's default JSON writer leaves as they are: printable
 # ASCII except the double quote and the backslash.
-_PLAIN_JSON = r"^[\x20\x21\x23-\x5B\x5D-\x7E]*$"
+_PLAIN_JSON = r"^[\x20\x21\x23-\x5B\x5D-\x7E]*\z"
 
 _SHORT_ESCAPES = {'"': '\\"', "\\": "\\\\", "\n": "\\n", "\r": "\\r", "\t": "\\t", "\b": "\\b", "\f": "\\f"}
 

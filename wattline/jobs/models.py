@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from wattline.plans import forecasting as plan
 from wattline.plans import training
 from wattline.session import checkpoint_root, scratch_path
 from wattline.sources.models import has_model, load_model, save_model, versions
-from wattline.sources.store import write_snapshot
+from wattline.sources.store import latest_snapshot, write_snapshot
 
 ANOMALY_KIND = "anomaly_forest"
 ANOMALY_META = "anomaly_forest_meta"
@@ -32,8 +33,13 @@ ANOMALY_META = "anomaly_forest_meta"
 
 def model_store(spark: SparkSession, root: str) -> str:
     """The model store of the tables under ``root``."""
-    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/models/{tag}"
+    return f"{checkpoint_root(spark)}/models/{_root_tag(root)}"
+
+
+def _root_tag(root: str) -> str:
+    """A short name for a table root, the same from any working folder."""
+    whole = root if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", root) else os.path.abspath(root)
+    return hashlib.sha1(whole.rstrip("/").encode()).hexdigest()[:12]
 
 
 # Anomaly model -------------------------------------------------------------
@@ -123,9 +129,12 @@ def _graded_single(readings: DataFrame, out: DataFrame, as_of) -> DataFrame:
 
 
 def _upsert(spark: SparkSession, root: str, rows: DataFrame, out: str | None) -> None:
-    current = fc.current_forecasts(load(spark, root, "forecasts"))
-    merged = fc.upsert_forecasts(current, plan.as_forecast_rows(rows))
-    write_snapshot(merged, out or scratch_path(spark, "forecasts"))
+    """Merge the forecasts made into the newest state of the forecast table; runs without enough data change nothing."""
+    base = out or f"{checkpoint_root(spark)}/forecasts/{_root_tag(root)}"
+    stored = latest_snapshot(spark, base)
+    current = fc.current_forecasts(load(spark, root, "forecasts") if stored is None else stored)
+    merged = fc.upsert_forecasts(current, plan.as_forecast_rows(rows.where("status = 'ok'")))
+    write_snapshot(merged, base)
 
 
 def _runs(spark: SparkSession, root: str, as_of: DataFrame, keys=(), out: str | None = None,

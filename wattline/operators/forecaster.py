@@ -89,6 +89,8 @@ def fit_forecaster(spark: SparkSession, seqs: DataFrame, config: TrainConfig = T
         F.count_if(F.col("split") == "validation").alias("validation")).collect()}
     if not counts or all(t == 0 for t, _ in counts.values()):
         raise ValueError("no training sequences")
+    if len(counts) > 1:
+        return fit_each_key(seqs, config)
     biggest = max(t for t, _ in counts.values())
     # Enough shards per key to keep every core busy, never fewer than MAX_SHARD_ROWS allows.
     per_key_cores = max(1, spark.sparkContext.defaultParallelism // len(counts))
@@ -158,6 +160,26 @@ def fit_forecaster(spark: SparkSession, seqs: DataFrame, config: TrainConfig = T
     return {k: {"params": s.best, "epochs_run": s.epochs_run, "val_loss": s.best_loss} for k, s in states.items()}
 
 
+def fit_each_key(seqs: DataFrame, config: TrainConfig) -> dict[str, dict]:
+    """Train every key's model in one task with all its epochs; a key's series has at most one value a minute."""
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("seq_index")
+        parts = [_to_arrays(rows[rows["split"] == split]) for split in ("train", "validation")]
+        shape = lstm.Shape(config.hidden)
+        if len(parts[0][1]):
+            params, run, loss = lstm.fit_local(shape, *parts[0], *parts[1], config.epochs, config.batch, config.patience, config.seed)
+        else:
+            params, run, loss = lstm.init_params(shape, config.seed), 0, float("inf")
+        return pd.DataFrame({KEY_COL: [rows[KEY_COL].iloc[0]], "params": [params.tobytes()], "epochs_run": [run], "val_loss": [loss]})
+
+    keys = seqs.select(KEY_COL).distinct().count()
+    # one key per task: hashing would put several large series into one
+    rows = (seqs.select(KEY_COL, "seq_index", "split", "features", "label").repartitionByRange(keys, KEY_COL)
+            .groupBy(KEY_COL).applyInPandas(fit, f"{KEY_COL} string, params binary, epochs_run int, val_loss double").collect())
+    return {r[KEY_COL]: {"params": np.frombuffer(r.params, dtype=np.float64), "epochs_run": r.epochs_run, "val_loss": r.val_loss}
+            for r in rows}
+
+
 def validation_loss(spark: SparkSession, val: DataFrame, params: dict[str, np.ndarray], hidden: int) -> dict[str, float]:
     """Mean squared error per key over the validation sequences."""
     bc = spark.sparkContext.broadcast(params)

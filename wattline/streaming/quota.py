@@ -1,9 +1,9 @@
 """Daily quota per user as readings arrive.
 
 State per (user, local day) holds the kWh counted so far.  Each arriving row
-adds to its own day however late it comes.  A day's state is dropped once
-the arrival-time watermark is past the end of that day plus the longest
-arrival delay, after which no row can reach it.
+adds to its own day however late and in whatever order it comes; there is no
+watermark, which would drop rows.  A day's state goes once nothing has
+arrived for it for much longer than any delivery takes.
 """
 
 from __future__ import annotations
@@ -20,14 +20,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from wattline.functions.times import DEFAULT_ZONE, event_time, local_date
 from wattline.operators.quota import DAILY_LIMIT_KWH, grade_usage, minute_kwh
 
-MAX_ARRIVAL_DELAY = dt.timedelta(days=3)
-LATENESS_MARGIN = "1 hour"
+IDLE_TIME = dt.timedelta(days=30)  # deliveries take three days at most
 OUT_SCHEMA = "id long, user_id string, local_date date, daily_usage_kwh double"
 
 
-def _fold(max_delay: dt.timedelta, zone: str):
-    zone_offset_guard = dt.timedelta(days=1)
-
+def _fold(idle: dt.timedelta):
     def fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
@@ -39,23 +36,20 @@ def _fold(max_delay: dt.timedelta, zone: str):
         pdf = pd.concat(frames).sort_values(["created_at", "id"], kind="mergesort")
         usage = total + np.cumsum(pdf["kwh"].to_numpy(dtype=np.float64))
         state.update((float(usage[-1]),))
-        day = pd.Timestamp(key[1])
-        expiry = day + zone_offset_guard + pd.Timedelta(max_delay) + zone_offset_guard
-        state.setTimeoutTimestamp(max(int(expiry.value // 1_000_000), state.getCurrentWatermarkMs() + 1))
+        state.setTimeoutDuration(int(idle.total_seconds() * 1000))
         yield pd.DataFrame({"id": pdf["id"].to_numpy(), "user_id": key[0], "local_date": key[1],
                             "daily_usage_kwh": usage})
     return fold
 
 
 def quota_stream(readings: DataFrame, limit_kwh: float = DAILY_LIMIT_KWH, zone: str = DEFAULT_ZONE,
-                 max_delay: dt.timedelta = MAX_ARRIVAL_DELAY) -> DataFrame:
+                 idle: dt.timedelta = IDLE_TIME) -> DataFrame:
     """Each arriving reading with its running daily kWh and alert level."""
     df = (readings.withColumn("ts", event_time(F.col("timestamp_utc")))
           .where(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
           .withColumn("local_date", local_date(F.col("ts"), zone))
           .withColumn("kwh", minute_kwh(F.col("system_power_watt")))
-          .select("id", "user_id", "local_date", "created_at", "kwh")
-          .withWatermark("created_at", LATENESS_MARGIN))
+          .select("id", "user_id", "local_date", "created_at", "kwh"))
     out = df.groupBy("user_id", "local_date").applyInPandasWithState(
-        _fold(max_delay, zone), OUT_SCHEMA, "kwh double", "append", GroupStateTimeout.EventTimeTimeout)
+        _fold(idle), OUT_SCHEMA, "kwh double", "append", GroupStateTimeout.ProcessingTimeTimeout)
     return grade_usage(out, "daily_usage_kwh", limit_kwh, 0.8, 0.95).drop("alert_message")
