@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.functions.times import event_time
+from wattline.functions.times import DEFAULT_ZONE, event_time
 from wattline.jobs.common import REPORT_AS_OF, load
 from wattline.operators import carbon, fingerprint, quota, reports
 from wattline.operators.series import scan_power as scan
@@ -164,3 +164,17 @@ def scan_power(spark: SparkSession, root: str, start="2026-02-16 00:00:00", end=
                closed: str = "left") -> DataFrame:
     """Non-null (time, watts) readings of a time range."""
     return scan(_cleaned(spark, root), start, end, closed)
+
+
+def daily_peak_load(spark: SparkSession, root: str) -> DataFrame:
+    """The local hour of each day in which all devices together draw most, for moving batch work elsewhere."""
+    local = F.from_utc_timestamp(F.col("ts"), DEFAULT_ZONE)
+    readings = scan(load(spark, root, "energy_cleaned"), keys=["device_id"]).where("device_id is not null")
+    # a device counts with its mean, so frequent readers and re-sent copies add no load
+    devices = (readings.groupBy(F.to_date(local).alias("local_date"), F.hour(local).alias("hour"), "device_id")
+               .agg(F.avg("power_w").alias("load")))
+    hours = devices.groupBy("local_date", "hour").agg(F.sum("load").alias("load"), F.count(F.lit(1)).alias("devices"))
+    peak = F.max_by(F.struct("hour", "load", "devices"), F.struct("load", -F.col("hour")))
+    return (hours.groupBy("local_date").agg(peak.alias("p"), F.avg("load").alias("mean_load_w"))
+            .select("local_date", F.col("p.hour").alias("peak_hour"), F.col("p.load").alias("peak_load_w"),
+                    F.col("p.devices").alias("peak_devices"), "mean_load_w"))

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattline.functions.times import event_time
 from wattline.operators import forecasts as fc
 from wattline.plans import forecasting as plan
-from wattline.sources.store import append_batch, write_snapshot
+from wattline.sources.store import append_batch, latest_snapshot, write_snapshot
 from wattline.streaming.common import start
 
 
@@ -44,7 +44,8 @@ def forecast_stream(spark: SparkSession, cleaned: DataFrame, models: dict, forec
                 .withColumn("load_level", fc.band(F.col("predicted_power_w"), F.col("p20"), F.col("p80")))
                 .checkpoint(eager=True))
         append_batch(made.select(*plan.OUTPUT_COLUMNS), made_path, str(batch_id))
-        current = fc.current_forecasts(forecasts)
+        stored = latest_snapshot(spark, f"{out_root}/forecasts")
+        current = fc.current_forecasts(forecasts if stored is None else stored)
         write_snapshot(fc.upsert_forecasts(current, plan.as_forecast_rows(made)), f"{out_root}/forecasts")
 
     return start(readings, checkpoint, batch_writer=write, trigger=trigger)

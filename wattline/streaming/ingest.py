@@ -21,8 +21,7 @@ def ingest_stream(spark: SparkSession, posts: DataFrame, registry: DataFrame, se
                   outcomes_path: str, checkpoint: str, forest=None, sample_size: int = 256,
                   trigger: dict | None = None) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        ordered = batch.orderBy("received_at", "post_id")
-        outcomes, touched = ingest_batch(spark, ordered, registry, secret, tables, str(batch_id), forest, sample_size)
+        outcomes, touched = ingest_batch(spark, batch, registry, secret, tables, str(batch_id), forest, sample_size)
         append_batch(outcomes, outcomes_path, str(batch_id))
         seen = touched.where("last_seen IS NOT NULL").select("mac_address", "last_seen")
         append_batch(seen, f"{tables.root}/last_seen", str(batch_id))

@@ -2,13 +2,13 @@
 
 State per (user, local day) holds the kWh counted so far.  Each arriving row
 adds to its own day however late and in whatever order it comes; there is no
-watermark, which would drop rows.  A day's state goes once nothing has
-arrived for it for much longer than any delivery takes.
+watermark, which would drop rows.  The state is one number per user and day
+and is kept, so that no delay is too long; use the RocksDB state store where
+many years of days come together.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,30 +20,22 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from wattline.functions.times import DEFAULT_ZONE, event_time, local_date
 from wattline.operators.quota import DAILY_LIMIT_KWH, grade_usage, minute_kwh
 
-IDLE_TIME = dt.timedelta(days=30)  # deliveries take three days at most
 OUT_SCHEMA = "id long, user_id string, local_date date, daily_usage_kwh double"
 
 
-def _fold(idle: dt.timedelta):
-    def fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        total = state.get[0] if state.exists else 0.0
-        frames = [b for b in batches if not b.empty]
-        if not frames:
-            return
-        pdf = pd.concat(frames).sort_values(["created_at", "id"], kind="mergesort")
-        usage = total + np.cumsum(pdf["kwh"].to_numpy(dtype=np.float64))
-        state.update((float(usage[-1]),))
-        state.setTimeoutDuration(int(idle.total_seconds() * 1000))
-        yield pd.DataFrame({"id": pdf["id"].to_numpy(), "user_id": key[0], "local_date": key[1],
-                            "daily_usage_kwh": usage})
-    return fold
-
-
-def quota_stream(readings: DataFrame, limit_kwh: float = DAILY_LIMIT_KWH, zone: str = DEFAULT_ZONE,
-                 idle: dt.timedelta = IDLE_TIME) -> DataFrame:
+def _fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    total = state.get[0] if state.exists else 0.0
+    frames = [b for b in batches if not b.empty]
+    if not frames:
+        return
+    pdf = pd.concat(frames).sort_values(["created_at", "id"], kind="mergesort")
+    usage = total + np.cumsum(pdf["kwh"].to_numpy(dtype=np.float64))
+    state.update((float(usage[-1]),))
+    yield pd.DataFrame({"id": pdf["id"].to_numpy(), "user_id": key[0], "local_date": key[1],
+                        "daily_usage_kwh": usage})
+
+
+def quota_stream(readings: DataFrame, limit_kwh: float = DAILY_LIMIT_KWH, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Each arriving reading with its running daily kWh and alert level."""
     df = (readings.withColumn("ts", event_time(F.col("timestamp_utc")))
           .where(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
@@ -51,5 +43,5 @@ def quota_stream(readings: DataFrame, limit_kwh: float = DAILY_LIMIT_KWH, zone:
           .withColumn("kwh", minute_kwh(F.col("system_power_watt")))
           .select("id", "user_id", "local_date", "created_at", "kwh"))
     out = df.groupBy("user_id", "local_date").applyInPandasWithState(
-        _fold(idle), OUT_SCHEMA, "kwh double", "append", GroupStateTimeout.ProcessingTimeTimeout)
+        _fold, OUT_SCHEMA, "kwh double", "append", GroupStateTimeout.NoTimeout)
     return grade_usage(out, "daily_usage_kwh", limit_kwh, 0.8, 0.95).drop("alert_message")
