@@ -132,7 +132,7 @@ def _upsert(spark: SparkSession, root: str, rows: DataFrame, out: str | None) ->
     """Merge the forecasts made into the newest state of the forecast table; runs without enough data change nothing."""
     base = out or f"{checkpoint_root(spark)}/forecasts/{_root_tag(root)}"
     stored = latest_snapshot(spark, base)
-    current = fc.current_forecasts(load(spark, root, "forecasts") if stored is None else stored)
+    current = fc.current_forecasts(load(spark, root, "forecasts")) if stored is None else stored
     merged = fc.upsert_forecasts(current, plan.as_forecast_rows(rows.where("status = 'ok'")))
     write_snapshot(merged, base)
 

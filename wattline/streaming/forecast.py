@@ -45,7 +45,7 @@ def forecast_stream(spark: SparkSession, cleaned: DataFrame, models: dict, forec
                 .checkpoint(eager=True))
         append_batch(made.select(*plan.OUTPUT_COLUMNS), made_path, str(batch_id))
         stored = latest_snapshot(spark, f"{out_root}/forecasts")
-        current = fc.current_forecasts(forecasts if stored is None else stored)
+        current = fc.current_forecasts(forecasts) if stored is None else stored
         write_snapshot(fc.upsert_forecasts(current, plan.as_forecast_rows(made)), f"{out_root}/forecasts")
 
     return start(readings, checkpoint, batch_writer=write, trigger=trigger)
