@@ -186,26 +186,33 @@ def test_local_text_and_run_times(spark):
     assert (runs.timestamp_from, runs.timestamp_to) == (dt.datetime(2026, 2, 25, 10, 5), dt.datetime(2026, 2, 25, 10, 10))
 
 
-@pytest.mark.parametrize("chunk_seconds,prefix_rows", [(60, 256), (60, 2), (600, 3), (7, 1)])
-def test_parallel_deadband_equals_sequential_fold(spark, chunk_seconds, prefix_rows):
+@pytest.mark.parametrize("piece_seconds,chunk_rows", [(60, 50), (600, 7), (7, 1), (3600, 20_000)])
+def test_parallel_deadband_equals_plain_replay(spark, piece_seconds, chunk_rows):
     import numpy as np
     rng = np.random.default_rng(11)
     t0 = dt.datetime(2026, 2, 10)
     rows = []
-    for dev in ("a", "b", "hot"):
+    for dev in ("a", None, "idle", "hot"):
         n = 900 if dev == "hot" else 120
         level = 0.0
         for i in range(n):
+            if dev == "idle":  # never moves far enough from its first row
+                rows.append((len(rows), dev, t0 + dt.timedelta(seconds=i * 13), 10.0 + i % 5, 50.0, 4000.0))
+                continue
             # Made-up samples: slow drifts with occasional jumps, so chunk starts often disagree.
             level += rng.normal(0, 2.5) + (30.0 if rng.random() < 0.02 else 0.0)
             mem = None if rng.random() < 0.03 else float(4000 + rng.normal(0, 3))
             rows.append((len(rows), dev, t0 + dt.timedelta(seconds=int(i * 13)), level, float(rng.normal(50, 1)), mem))
     df = spark.createDataFrame(rows, "id long, device_id string, ts timestamp, cpu_power_watt double, "
                                      "gpu_power_watt double, memory_used_mb double")
-    want = sorted(r.id for r in activity.deadband_filter(df, chunk_seconds=None).collect())
-    got = sorted(r.id for r in activity.deadband_filter(df, chunk_seconds=chunk_seconds,
-                                                        prefix_rows=prefix_rows).collect())
-    assert got == want
+    want, base = [], {}
+    for i, dev, _, *values in rows:
+        if dev not in base or any(a is not None and b is not None and abs(a - b) > 5.0 for a, b in zip(values, base[dev])):
+            base[dev] = values
+            want.append(i)
+    got = activity.deadband_filter(df, piece_seconds=piece_seconds, chunk_rows=chunk_rows)
+    assert got.columns == df.columns
+    assert sorted(r.id for r in got.collect()) == want
 
 
 def test_scan_power_prunes_event_date_partitions(spark, tmp_path):

@@ -66,8 +66,8 @@ def test_risk_summary_sums_to_rows(spark):
     assert sum(r.readings for r in fleet.risk_summary(spark, root).collect()) == total
 
 
-@pytest.mark.parametrize("chunk_ids,prefix_rows", [(50, 256), (37, 6), (10, 1), (200, 8)])
-def test_parallel_drift_equals_sequential_fold(spark, chunk_ids, prefix_rows):
+@pytest.mark.parametrize("piece_ids,chunk_rows", [(50, 60), (37, 6), (10, 1), (50_000, 20_000)])
+def test_parallel_drift_equals_plain_replay(spark, piece_ids, chunk_rows):
     import random
 
     from wattline.operators.fingerprint import fingerprint_drift
@@ -83,6 +83,8 @@ def test_parallel_drift_equals_sequential_fold(spark, chunk_ids, prefix_rows):
             fp = fps[0] if rnd.random() < 0.9 else rnd.choice(fps)
         rows.append((i, dev, fp))
     df = spark.createDataFrame(rows, "id long, device_id string, fingerprint string")
-    want = sorted(tuple(r) for r in fingerprint_drift(df, chunk_ids=None).collect())
-    got = sorted(tuple(r) for r in fingerprint_drift(df, chunk_ids=chunk_ids, prefix_rows=prefix_rows).collect())
-    assert got == want
+    states, want = {}, []
+    for i, dev, fp in rows:
+        want.append((i, dev, fp, *states.setdefault(dev, DriftState()).score(fp)))
+    got = fingerprint_drift(df, piece_ids=piece_ids, chunk_rows=chunk_rows).orderBy("id").collect()
+    assert [tuple(r) for r in got] == want

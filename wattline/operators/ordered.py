@@ -10,14 +10,18 @@ last row, or its total) crosses chunk borders through a join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattline.session import materialize
+
 CHUNK_COL = "_chunk"
 DEFAULT_CHUNK_SECONDS = 3600
+CHUNK_ROWS = 20_000  # rows of one key that a task folds in sequence
 
 
 def time_chunk(ts: str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> Column:
@@ -100,3 +104,87 @@ def sorted_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], fold,
     return (df.repartition(*[F.col(k) for k in keys])
             .sortWithinPartitions(*keys, *order)
             .mapInPandas(fold, schema))
+
+
+def ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
+def row_chunks(df: DataFrame, keys: Sequence[str], piece: Column, chunk_rows: int) -> DataFrame:
+    """Add ``_chunk``: a key's consecutive pieces, put together until they hold about ``chunk_rows`` rows.
+
+    ``piece`` is a number that never falls in the key's order.
+    """
+    keys = list(keys)
+    df = df.withColumn("_piece", piece)
+    earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (df.groupBy(*keys, "_piece").agg(F.count(F.lit(1)).alias("_n"))
+              .select(*keys, "_piece", F.floor(F.coalesce(F.sum("_n").over(earlier), F.lit(0)) / chunk_rows).alias(CHUNK_COL)))
+    return _key_join(df, chunks, [*keys, "_piece"]).drop("_piece")
+
+
+def fold_in_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str], piece: Column, begin: Callable, added: str,
+                   expected_end: Callable[[str, str], str] = lambda start, end: end, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Fold each key's rows in ``order``, chunks of a key in parallel, with the result of one sequential pass.
+
+    ``begin(start)`` returns a state that continues from the text ``start``
+    (empty at a key's first row).  Its ``add(rows)`` returns the columns
+    ``added`` for the next rows, and ``end()`` the text to continue from.
+
+    At first every chunk starts empty.  Then each chunk is handed the end of the
+    one before it, and those that started from anything else are folded again,
+    until none did.  ``expected_end(start, end)`` says where a chunk that ended
+    at ``end`` will probably end from another start; a wrong guess costs a
+    round, not the result.  Only one small row per chunk is compared per key.
+    """
+    keys = list(keys)
+    names = [*keys, CHUNK_COL]
+    chunked = row_chunks(df, keys, piece, chunk_rows)
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state = None, None
+        for rows in batches:
+            if rows.empty:
+                continue
+            found = list(zip(*[rows[k].tolist() for k in names]))
+            borders = [0, *[i for i in range(1, len(found)) if found[i] != found[i - 1]], len(found)]
+            for first, last in zip(borders, borders[1:]):
+                part = rows.iloc[first:last]
+                if found[first] != current:
+                    current, state, seen = found[first], begin(part["_start"].iloc[0]), 0
+                seen += len(part)
+                new = state.add(part)
+                yield part.assign(**new, _seen=seen, _end=[None] * (len(part) - 1) + [state.end()])
+
+    def run(frame: DataFrame) -> DataFrame:
+        return materialize(sorted_fold(frame, names, order, fold, f"{ddl(frame)}, {added}, _seen long, _end string"))
+
+    def chunk_ends(folded: DataFrame, turn: int) -> DataFrame:
+        return (folded.where("_end is not null").groupBy(*names)
+                .agg(F.first("_start").alias("_start"), F.max_by("_end", "_seen").alias("_end")).withColumn("_turn", F.lit(turn)))
+
+    def misled(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(CHUNK_COL)
+        before, starts = "", []
+        for start, end in zip(rows["_start"], rows["_end"]):
+            starts.append(before)
+            before = end if start == before else expected_end(before, end)
+        rows = rows.assign(_next=starts)
+        return rows.loc[rows["_next"] != rows["_start"], [*names, "_next"]]
+
+    turns = [run(chunked.withColumn("_start", F.lit("")))]
+    several = F.max(CHUNK_COL).over(Window.partitionBy(*keys)) > 0
+    ends = materialize(chunk_ends(turns[0], 0).withColumn("_several", several).where("_several").drop("_several"))
+    while True:
+        again = materialize(ends.groupBy(*keys).applyInPandas(misled, f"{ddl(ends.select(*names))}, _next string"))
+        if again.isEmpty():
+            break
+        turns.append(run(_key_join(turns[0].select(*chunked.columns), again, names, "inner").withColumnRenamed("_next", "_start")))
+        ends = materialize(_key_join(ends, again, names, "left_anti").unionByName(chunk_ends(turns[-1], len(turns) - 1)))
+    result = turns[0]
+    if len(turns) > 1:
+        late = ends.where("_turn > 0").select(*names, "_turn")
+        result = _key_join(result, late.select(*names), names, "left_anti")
+        redone = reduce(DataFrame.unionByName, [t.withColumn("_turn", F.lit(k)) for k, t in enumerate(turns) if k])
+        result = result.unionByName(_key_join(redone, late, [*names, "_turn"], "left_semi").drop("_turn"))
+    return result.drop(CHUNK_COL, "_start", "_seen", "_end")
