@@ -157,7 +157,7 @@ def carbon_ledger(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 def carbon_analytics(spark: SparkSession, root: str, period: str = "month") -> DataFrame:
     """Per device and calendar month: energy, power, CO2 and CPU / GPU shares."""
-    return carbon.carbon_analytics(ledger(spark, root), period)
+    return carbon.carbon_analytics(carbon.reading_carbon(_with_ts(_cleaned(spark, root))), period)
 
 
 def scan_power(spark: SparkSession, root: str, start="2026-02-16 00:00:00", end="2026-02-23 00:00:00",

@@ -137,9 +137,9 @@ def _upsert(spark: SparkSession, root: str, rows: DataFrame, out: str | None) ->
     write_snapshot(merged, base)
 
 
-def _runs(spark: SparkSession, root: str, as_of: DataFrame, keys=(), out: str | None = None,
+def _runs(spark: SparkSession, root: str, as_of: DataFrame, first, last, keys=(), out: str | None = None,
           grade: str = "single", as_of_value=None) -> DataFrame:
-    readings = plan.readings_for(load(spark, root, "energy_cleaned"), keys)
+    readings = plan.readings_for(load(spark, root, "energy_cleaned"), keys, first, last)
     models = _models(spark, root, keys)
     runs = plan.run_times(as_of)
     res = plan.forecast_runs(spark, readings, runs.select("timestamp_from"), models, keys)
@@ -164,7 +164,7 @@ def run_forecast(spark: SparkSession, root: str, as_of=FORECAST_AS_OF, out: str
     """One fleet-wide next-minute forecast at ``as_of``, graded and upserted into the forecast table."""
     checkpoint_root(spark)
     runs = spark.range(1).select(ts_literal(as_of).alias("as_of"))
-    df = _runs(spark, root, runs, out=out, as_of_value=as_of)
+    df = _runs(spark, root, runs, ts_literal(as_of), ts_literal(as_of), out=out, as_of_value=as_of)
     return df.select(*plan.OUTPUT_COLUMNS)
 
 
@@ -173,7 +173,7 @@ def backfill_forecasts(spark: SparkSession, root: str, day=BACKFILL_DAY, out: st
     checkpoint_root(spark)
     start = ts_literal(f"{day} 00:00:30")
     runs = spark.range(1440).select((start + F.make_dt_interval(mins=F.col("id").cast("int"))).alias("as_of"))
-    df = _runs(spark, root, runs, out=out, grade="trailing")
+    df = _runs(spark, root, runs, start, start + F.expr("INTERVAL 1 DAY"), out=out, grade="trailing")
     return df.select(*plan.OUTPUT_COLUMNS)
 
 
@@ -181,7 +181,7 @@ def forecast_by_location(spark: SparkSession, root: str, as_of=FORECAST_AS_OF) -
     """Next-minute forecasts per site, each from its own series and its own model."""
     checkpoint_root(spark)
     runs = spark.range(1).select(ts_literal(as_of).alias("as_of"))
-    df = _runs(spark, root, runs, keys=["location"], as_of_value=as_of)
+    df = _runs(spark, root, runs, ts_literal(as_of), ts_literal(as_of), keys=["location"], as_of_value=as_of)
     return df.select("location", "timestamp_to", "status", "points", "predicted_power_w", "predicted_co2_kg",
                      "last_reading_age_s")
 

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattline.jobs.common import REPORT_AS_OF, REPORT_END, REPORT_START, load
+from wattline.jobs.common import REPORT_AS_OF, REPORT_END, REPORT_START, load, ts_literal
 from wattline.operators import forecasts as fc
-from wattline.operators.series import resample_power, scan_power
+from wattline.operators.series import bucket_means, scan_power
 
 
 def actual_minutes(spark: SparkSession, root: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
-    """Fleet-wide mean power per UTC minute over ``[start, end)``."""
+    """Fleet-wide mean power of every UTC minute with readings in ``[start, end)``."""
     readings = scan_power(load(spark, root, "energy_cleaned"), start, end, closed="left")
-    return resample_power(readings, step_min=1)
+    return bucket_means(readings, step_min=1)
 
 
 def join_actual_forecast(spark: SparkSession, root: str, model_version: str = "lstm_v1",
@@ -52,7 +53,9 @@ def latest_kpi(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
 
 def power_thresholds(spark: SparkSession, root: str, as_of=REPORT_AS_OF, days: int = 30) -> DataFrame:
     """p20 and p80 of fleet watts over the 30 days up to ``as_of``."""
-    return fc.power_thresholds(scan_power(load(spark, root, "energy_cleaned")), as_of, days)
+    end = ts_literal(as_of)
+    readings = scan_power(load(spark, root, "energy_cleaned"), end - F.make_dt_interval(days=F.lit(days)), end + F.expr("INTERVAL 1 SECOND"))
+    return fc.power_thresholds(readings, as_of, days)
 
 
 def approx_power_thresholds(spark: SparkSession, root: str) -> DataFrame:

@@ -31,6 +31,14 @@ def _interval_co2(col: str, interval_s: int, factor: float):
     return F.col(col) / 1000.0 * float(interval_s) / 3600.0 * float(factor)
 
 
+def reading_carbon(cleaned: DataFrame, interval_s: int = LEDGER_INTERVAL_S, factor: float = EMISSION_FACTOR) -> DataFrame:
+    """CPU, GPU and system CO2 of every reading with a device and a time."""
+    df = cleaned.where(F.col("ts").isNotNull() & F.col("device_id").isNotNull())
+    for part in ("cpu", "gpu", "system"):
+        df = df.withColumn(f"{part}_co2_kg", _interval_co2(f"{part}_power_watt", interval_s, factor))
+    return df.withColumn("total_co2_kg", F.col("system_co2_kg"))
+
+
 def carbon_ledger(cleaned: DataFrame, interval_s: int = LEDGER_INTERVAL_S, factor: float = EMISSION_FACTOR,
                   chunk_seconds: int = 3600) -> DataFrame:
     """Per reading: CPU, GPU and system CO2, with daily and monthly running totals per device.
@@ -40,11 +48,7 @@ def carbon_ledger(cleaned: DataFrame, interval_s: int = LEDGER_INTERVAL_S, facto
     its own rows, and a small per-hour table gives it the totals of earlier
     hours of the same UTC day and month.
     """
-    df = cleaned.where(F.col("ts").isNotNull() & F.col("device_id").isNotNull())
-    for part in ("cpu", "gpu", "system"):
-        df = df.withColumn(f"{part}_co2_kg", _interval_co2(f"{part}_power_watt", interval_s, factor))
-    df = (df.withColumn("total_co2_kg", F.col("system_co2_kg"))
-          .withColumn(CHUNK_COL, time_chunk("ts", chunk_seconds))
+    df = (reading_carbon(cleaned, interval_s, factor).withColumn(CHUNK_COL, time_chunk("ts", chunk_seconds))
           .withColumn("_v", F.coalesce(F.col("total_co2_kg"), F.lit(0.0))))
     w = Window.partitionBy("device_id", CHUNK_COL).orderBy("ts", "id")
     body = (df.withColumn("_local", F.sum("_v").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
@@ -69,10 +73,13 @@ def carbon_ledger(cleaned: DataFrame, interval_s: int = LEDGER_INTERVAL_S, facto
 PERIODS = {"day": "day", "week": "week", "month": "month"}
 
 
-def carbon_analytics(ledger: DataFrame, period: str = "month") -> DataFrame:
-    """Per device and UTC calendar period: energy, mean and peak watts, CO2 and CPU / GPU shares."""
+def carbon_analytics(readings: DataFrame, period: str = "month") -> DataFrame:
+    """Per device and UTC calendar period: energy, mean and peak watts, CO2 and CPU / GPU shares.
+
+    ``readings`` come from ``reading_carbon`` or the ledger.
+    """
     unit = PERIODS[period]
-    df = ledger.withColumn("period_start", F.date_trunc(unit, F.col("ts")))
+    df = readings.withColumn("period_start", F.date_trunc(unit, F.col("ts")))
     agg = df.groupBy("device_id", "period_start").agg(
         F.sum(F.col("system_power_watt") / 1000.0 / 60.0).alias("total_energy_kwh"),
         F.avg("system_power_watt").alias("average_power_watt"),

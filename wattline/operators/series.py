@@ -69,6 +69,13 @@ def regular_grid(bounds: DataFrame, keys: Sequence[str], lo: str, hi: str, step_
         F.greatest(F.col("_day"), F.col(lo)), F.least(last_in_day, F.col(hi)), _step_interval(step_min))).alias(out))
 
 
+def bucket_means(readings: DataFrame, step_min: int = 1, keys: Sequence[str] = (), value_col: str = "power_w") -> DataFrame:
+    """Mean power and number of readings of every left-closed bucket that holds any."""
+    return (readings.withColumn("bucket_start", floor_to_minutes(F.col("ts"), step_min))
+            .groupBy(*keys, "bucket_start")
+            .agg(F.avg(value_col).alias("power_w"), F.count(F.lit(1)).alias("readings")))
+
+
 def resample_power(readings: DataFrame, step_min: int = 1, keys: Sequence[str] = (),
                    value_col: str = "power_w") -> DataFrame:
     """Mean power per left-closed bucket, on a full grid per key.
@@ -78,9 +85,7 @@ def resample_power(readings: DataFrame, step_min: int = 1, keys: Sequence[str] =
     not summed: with no keys the series is the mean device of the fleet.
     """
     keys = list(keys)
-    agg = (readings.withColumn("bucket_start", floor_to_minutes(F.col("ts"), step_min))
-           .groupBy(*keys, "bucket_start")
-           .agg(F.avg(value_col).alias("power_w"), F.count(F.lit(1)).alias("readings")))
+    agg = bucket_means(readings, step_min, keys, value_col)
     bounds = agg.groupBy(*keys).agg(F.min("bucket_start").alias("_lo"), F.max("bucket_start").alias("_hi"))
     grid = regular_grid(bounds, keys, "_lo", "_hi", step_min)
     out = _key_join(grid, agg, [*keys, "bucket_start"])

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.functions.carbon import EMISSION_FACTOR
@@ -129,5 +129,9 @@ def as_forecast_rows(df: DataFrame) -> DataFrame:
                      fc.advice(F.col("load_level")).alias("recommended_strategy"))
 
 
-def readings_for(cleaned: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    return scan_power(cleaned, keys=list(keys))
+def readings_for(cleaned: DataFrame, keys: Sequence[str] = (), first: Column | None = None, last: Column | None = None,
+                 days: int = 30) -> DataFrame:
+    """Readings that forecasts made from ``first`` to ``last`` look at, for themselves and their grades; all without bounds."""
+    start = None if first is None else first - F.make_dt_interval(days=F.lit(days))
+    end = None if last is None else last + F.expr("INTERVAL 1 MINUTE")
+    return scan_power(cleaned, start, end, keys=list(keys))
