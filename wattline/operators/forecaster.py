@@ -26,6 +26,7 @@ from wattline.operators import lstm
 
 KEY_COL = "series_key"
 MAX_SHARD_ROWS = 8192
+SPREAD = 512  # least number of partitions that keyed series are dealt over
 
 
 def series_key(keys: Sequence[str]):
@@ -173,8 +174,8 @@ def fit_each_key(seqs: DataFrame, config: TrainConfig) -> dict[str, dict]:
         return pd.DataFrame({KEY_COL: [rows[KEY_COL].iloc[0]], "params": [params.tobytes()], "epochs_run": [run], "val_loss": [loss]})
 
     keys = seqs.select(KEY_COL).distinct().count()
-    # one key per task: hashing would put several large series into one
-    rows = (seqs.select(KEY_COL, "seq_index", "split", "features", "label").repartitionByRange(keys, KEY_COL)
+    # a few long series seldom share one of many partitions; empty ones cost next to nothing
+    rows = (seqs.select(KEY_COL, "seq_index", "split", "features", "label").repartition(max(keys, SPREAD), KEY_COL)
             .groupBy(KEY_COL).applyInPandas(fit, f"{KEY_COL} string, params binary, epochs_run int, val_loss double").collect())
     return {r[KEY_COL]: {"params": np.frombuffer(r.params, dtype=np.float64), "epochs_run": r.epochs_run, "val_loss": r.val_loss}
             for r in rows}

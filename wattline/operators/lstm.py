@@ -63,105 +63,108 @@ def init_params(shape: Shape, seed: int) -> np.ndarray:
     return shape.pack({"wx": wx, "wh": wh, "b": b, "wd": wd, "bd": np.zeros(1)})
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * (np.tanh(0.5 * x) + 1.0)
-
-
-def _gate_scale(hsz: int, dtype) -> np.ndarray:
-    """Pre-activation scale: 0.5 for sigmoid gates, 1 for the tanh cell gate."""
-    scale = np.full(4 * hsz, 0.5, dtype=dtype)
-    scale[2 * hsz:3 * hsz] = 1.0
-    return scale
-
-
-def _activate(z: np.ndarray, scale: np.ndarray, hsz: int) -> np.ndarray:
-    """Sigmoid on the i, f, o gates and tanh on the cell gate, in one pass."""
-    a = np.tanh(z * scale)
-    a[:, :2 * hsz] += 1.0
-    a[:, :2 * hsz] *= 0.5
-    a[:, 3 * hsz:] += 1.0
-    a[:, 3 * hsz:] *= 0.5
-    return a
+def _kernel(p: dict[str, np.ndarray]) -> np.ndarray:
+    """All weights of the gates as one matrix for (state, inputs, 1), scaled so that one exponential serves every gate."""
+    hsz = p["wh"].shape[0]
+    scale = np.full(4 * hsz, -1, dtype=p["wh"].dtype)
+    scale[2 * hsz:3 * hsz] = -2
+    return np.ascontiguousarray((np.concatenate([p["wh"], p["wx"], p["b"][None]]) * scale).T)
+
+
+def _gates(kernel: np.ndarray, state: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """Sigmoid of the i, f, o gates and tanh of the cell gate, one gate after the other."""
+    hsz = len(out) // 4
+    np.matmul(kernel, state, out=out)
+    np.exp(out, out=out)
+    out += 1
+    np.reciprocal(out, out=out)
+    cell = out[2 * hsz:3 * hsz]
+    cell *= 2
+    cell -= 1
+    return out
+
+
+def _tanh(x: np.ndarray) -> np.ndarray:
+    """``np.tanh`` through the exponential, which numpy computes several values at a time."""
+    y = np.exp(x * -2)
+    y += 1
+    np.divide(2, y, out=y)
+    y -= 1
+    return y
+
+
+def _steps_first(x: np.ndarray, hsz: int, dtype) -> np.ndarray:
+    """States for every step and one more, shape (steps + 1, hidden + inputs + 1, batch), inputs and the 1 filled in."""
+    x = x[:, :, None] if x.ndim == 2 else x
+    n, steps, d = x.shape
+    states = np.zeros((steps + 1, hsz + d + 1, n), dtype=dtype)
+    states[:steps, hsz:hsz + d] = x.transpose(1, 2, 0)
+    states[:, -1] = 1
+    return states
 
 
 def predict(shape: Shape, flat: np.ndarray, x: np.ndarray, dtype=np.float64) -> np.ndarray:
     """Predictions for ``x`` of shape (batch, steps) or (batch, steps, inputs)."""
     p = shape.unpack(flat.astype(dtype))
-    x = x.astype(dtype)
-    if x.ndim == 2:
-        x = x[:, :, None]
-    n, steps, _ = x.shape
     hsz = shape.hidden
-    scale = _gate_scale(hsz, dtype)
-    xt = np.ascontiguousarray(x.transpose(1, 0, 2))
-    h = np.zeros((n, hsz), dtype=dtype)
-    c = np.zeros((n, hsz), dtype=dtype)
-    for t in range(steps):
-        z = h @ p["wh"]
-        z += xt[t] * p["wx"][0] if xt.shape[2] == 1 else xt[t] @ p["wx"]
-        z += p["b"]
-        a = _activate(z, scale, hsz)
-        c = a[:, hsz:2 * hsz] * c + a[:, :hsz] * a[:, 2 * hsz:3 * hsz]
-        h = a[:, 3 * hsz:] * np.tanh(c)
-    return (h @ p["wd"] + p["bd"])[:, 0]
-
-
-def loss_and_grad(shape: Shape, flat: np.ndarray, x: np.ndarray, y: np.ndarray,
-                  dtype=np.float32) -> tuple[float, np.ndarray]:
-    """Mean squared error over the batch and its gradient with respect to the flat parameters.
+    kernel, states = _kernel(p), _steps_first(x, hsz, dtype)
+    c = np.zeros((hsz, len(x)), dtype=dtype)
+    a = np.empty((4 * hsz, len(x)), dtype=dtype)
+    with np.errstate(over="ignore"):  # a closed gate: 1 / (1 + inf) is 0
+        for t in range(len(states) - 1):
+            _gates(kernel, states[t], a)
+            c *= a[hsz:2 * hsz]
+            c += a[:hsz] * a[2 * hsz:3 * hsz]
+            np.multiply(a[3 * hsz:], _tanh(c), out=states[t + 1, :hsz])
+    return p["wd"][:, 0] @ states[-1, :hsz] + p["bd"]
+
+
+def loss_and_grad(shape: Shape, flat: np.ndarray, x: np.ndarray, y: np.ndarray, dtype=np.float32,
+                  weight: np.ndarray | float = 1.0) -> tuple[float, np.ndarray]:
+    """Mean of the weighted squared errors of the batch and its gradient with respect to the flat parameters.
 
     Computed in ``dtype`` (float32 by default, for speed); the gradient is
-    returned as float64 for the optimiser.  Weight gradients are summed over
-    all time steps in one matrix product after the backward loop.
+    returned as float64 for the optimiser.  The batch is the last axis, so each
+    gate is one block of memory.
     """
     p = shape.unpack(flat.astype(dtype))
-    x = x.astype(dtype)
-    y = y.astype(dtype)
-    if x.ndim == 2:
-        x = x[:, :, None]
-    n, steps, d = x.shape
     hsz = shape.hidden
-    scale = _gate_scale(hsz, dtype)
-    xt = np.ascontiguousarray(x.transpose(1, 0, 2))
-    hs = np.zeros((steps + 1, n, hsz), dtype=dtype)
-    cs = np.zeros((steps + 1, n, hsz), dtype=dtype)
-    tcs = np.zeros((steps, n, hsz), dtype=dtype)
-    gates = np.zeros((steps, n, 4 * hsz), dtype=dtype)
-    wh = p["wh"]
-    for t in range(steps):
-        z = hs[t] @ wh
-        z += xt[t] * p["wx"][0] if d == 1 else xt[t] @ p["wx"]
-        z += p["b"]
-        a = _activate(z, scale, hsz)
-        gates[t] = a
-        cs[t + 1] = a[:, hsz:2 * hsz] * cs[t] + a[:, :hsz] * a[:, 2 * hsz:3 * hsz]
-        tcs[t] = np.tanh(cs[t + 1])
-        hs[t + 1] = a[:, 3 * hsz:] * tcs[t]
-    pred = (hs[steps] @ p["wd"] + p["bd"])[:, 0]
-    err = pred - y
-    loss = float(np.mean(err.astype(np.float64) ** 2))
-    dpred = (2.0 / n) * err[:, None]
-    g = {"wd": hs[steps].T @ dpred, "bd": dpred.sum(axis=0)}
-    dzs = np.empty((steps, n, 4 * hsz), dtype=dtype)
-    dh = dpred @ p["wd"].T
-    dc = np.zeros((n, hsz), dtype=dtype)
-    whT = wh.T
+    kernel, states = _kernel(p), _steps_first(x, hsz, dtype)
+    steps, n = len(states) - 1, len(x)
+    cs = np.zeros((steps + 1, hsz, n), dtype=dtype)
+    tcs = np.empty((steps, hsz, n), dtype=dtype)
+    gates = np.empty((steps, 4 * hsz, n), dtype=dtype)
+    with np.errstate(over="ignore"):  # a closed gate: 1 / (1 + inf) is 0
+        for t in range(steps):
+            a = _gates(kernel, states[t], gates[t])
+            np.multiply(a[hsz:2 * hsz], cs[t], out=cs[t + 1])
+            cs[t + 1] += a[:hsz] * a[2 * hsz:3 * hsz]
+            tcs[t] = _tanh(cs[t + 1])
+            np.multiply(a[3 * hsz:], tcs[t], out=states[t + 1, :hsz])
+    err = p["wd"][:, 0] @ states[steps, :hsz] + p["bd"] - y.astype(dtype)
+    loss = float(np.mean(err.astype(np.float64) ** 2 * weight))
+    dpred = (2.0 / n * err * weight).astype(dtype)
+    g = {"wd": (states[steps, :hsz] @ dpred)[:, None], "bd": dpred.sum(keepdims=True)}
+    weights = np.zeros((4 * hsz, states.shape[1]), dtype=dtype)
+    dz = np.empty((4 * hsz, n), dtype=dtype)
+    dh = p["wd"] * dpred
+    dc = np.zeros((hsz, n), dtype=dtype)
     for t in range(steps - 1, -1, -1):
-        a = gates[t]
-        i, f, gg, o = a[:, :hsz], a[:, hsz:2 * hsz], a[:, 2 * hsz:3 * hsz], a[:, 3 * hsz:]
+        i, f, cell, o = gates[t].reshape(4, hsz, n)
         tc = tcs[t]
-        dc += dh * o * (1.0 - tc * tc)
-        dz = dzs[t]
-        dz[:, :hsz] = dc * gg * i * (1 - i)
-        dz[:, hsz:2 * hsz] = dc * cs[t] * f * (1 - f)
-        dz[:, 2 * hsz:3 * hsz] = dc * i * (1 - gg * gg)
-        dz[:, 3 * hsz:] = dh * tc * o * (1 - o)
-        dh = dz @ whT
+        through = dh * o
+        np.multiply(through * tc, 1 - o, out=dz[3 * hsz:])
+        through *= 1 - tc * tc
+        dc += through
+        into = dc * i
+        np.multiply(into * cell, 1 - i, out=dz[:hsz])
+        np.multiply(into, 1 - cell * cell, out=dz[2 * hsz:3 * hsz])
         dc *= f
-    flat_dz = dzs.reshape(steps * n, 4 * hsz)
-    g["wh"] = hs[:steps].reshape(steps * n, hsz).T @ flat_dz
-    g["wx"] = xt.reshape(steps * n, d).T @ flat_dz
-    g["b"] = flat_dz.sum(axis=0)
+        np.multiply(dc * cs[t], 1 - f, out=dz[hsz:2 * hsz])
+        weights += dz @ states[t].T
+        dh = p["wh"] @ dz
+    weights = weights.T
+    g["wh"], g["wx"], g["b"] = weights[:hsz], weights[hsz:-1], weights[-1]
     return loss, shape.pack(g).astype(np.float64)
 
 
@@ -184,26 +187,40 @@ def adam_step(flat: np.ndarray, grad: np.ndarray, state: AdamState, lr: float =
     return flat - lr_t * state.m / (np.sqrt(state.v) + ADAM_EPS)
 
 
-def train_epoch(shape: Shape, flat: np.ndarray, state: AdamState, x: np.ndarray, y: np.ndarray,
-                batch: int, rng: np.random.Generator) -> tuple[np.ndarray, float]:
+def distinct_windows(x: np.ndarray, y: np.ndarray, most: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Equal windows with equal labels as one row that weighs as much as all of them.
+
+    Filled gaps repeat the same window many times.  A window that occurs more
+    than ``most`` times becomes several rows, so no single row rules a batch.
+    """
+    rows, counts = np.unique(np.column_stack([x, y]), axis=0, return_counts=True)
+    parts = -(-counts // most)
+    return np.repeat(rows[:, :-1], parts, axis=0), np.repeat(rows[:, -1], parts), np.repeat(counts / parts, parts)
+
+
+def train_epoch(shape: Shape, flat: np.ndarray, state: AdamState, x: np.ndarray, y: np.ndarray, batch: int,
+                rng: np.random.Generator, weight: np.ndarray | None = None) -> tuple[np.ndarray, float]:
     """One shuffled pass over (x, y) in mini-batches; returns new parameters and the mean batch loss."""
     order = rng.permutation(len(y))
+    weight = np.ones(len(y)) if weight is None else weight / weight.mean()
     losses = []
     for s in range(0, len(order), batch):
         idx = order[s:s + batch]
-        loss, grad = loss_and_grad(shape, flat, x[idx], y[idx])
+        loss, grad = loss_and_grad(shape, flat, x[idx], y[idx], weight=weight[idx])
         flat = adam_step(flat, grad, state)
         losses.append(loss)
     return flat, float(np.mean(losses)) if losses else float("nan")
 
 
-def mse(shape: Shape, flat: np.ndarray, x: np.ndarray, y: np.ndarray, chunk: int = 4096) -> tuple[float, int]:
+def mse(shape: Shape, flat: np.ndarray, x: np.ndarray, y: np.ndarray, chunk: int = 512,
+        weight: np.ndarray | None = None) -> tuple[float, int]:
     """Sum of squared errors and count, computed in chunks."""
+    weight = np.ones(len(y)) if weight is None else weight
     total = 0.0
     for s in range(0, len(y), chunk):
         e = predict(shape, flat, x[s:s + chunk], np.float32).astype(np.float64) - y[s:s + chunk]
-        total += float(np.sum(e * e))
-    return total, len(y)
+        total += float(np.sum(e * e * weight[s:s + chunk]))
+    return total, round(float(weight.sum()))
 
 
 def fit_local(shape: Shape, x: np.ndarray, y: np.ndarray, xv: np.ndarray, yv: np.ndarray, epochs: int = 20,
@@ -217,11 +234,14 @@ def fit_local(shape: Shape, x: np.ndarray, y: np.ndarray, xv: np.ndarray, yv: np
     flat = init_params(shape, seed)
     state = AdamState.zeros(shape.count)
     best, best_loss, waited, run = flat.copy(), np.inf, 0, 0
+    x, y, weight = distinct_windows(x, y)
+    if len(yv):
+        xv, yv, weight_v = distinct_windows(xv, yv, len(yv))
     for _ in range(epochs):
-        flat, _ = train_epoch(shape, flat, state, x, y, batch, rng)
+        flat, _ = train_epoch(shape, flat, state, x, y, batch, rng, weight)
         run += 1
         if len(yv):
-            sse, n = mse(shape, flat, xv, yv)
+            sse, n = mse(shape, flat, xv, yv, weight=weight_v)
             val = sse / n
         else:
             val = 0.0
