@@ -22,11 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.llm.recent import Recent
+from wattline.session import materialize
 
 MAX_LABELLED = 20_000     # labelled documents that the word evidence is fitted on
 MAX_EVIDENCE = 20_000     # words and beginnings kept as evidence
 BEGINNING = 5             # letters of a word beginning
 STRONGEST = 3             # pieces of evidence that add up to a document's score
+REMEMBERED = 1_000_000    # tokens whose evidence a worker remembers
 SYMBOLS = 64              # letter classes of the language model; class 0 is any border
 
 # Letters that digits and signs stand for in disguised words.
@@ -48,6 +50,12 @@ def letter_class(codes: np.ndarray) -> np.ndarray:
     return np.where(latin, codes - 96, np.where(other, 27 + codes % (SYMBOLS - 27), 0)).astype(np.int64)
 
 
+def one_class(letter: str) -> int:
+    """``letter_class`` of a single character."""
+    code = ord(letter)
+    return code - 96 if 97 <= code <= 122 else 27 + code % (SYMBOLS - 27) if code >= 170 else 0
+
+
 def count_letters(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """Counts of all letter-class triples in the whole corpus, a table of fixed size."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,9 +93,9 @@ def log_probabilities(counts: np.ndarray) -> np.ndarray:
 
 def restore(token: str, language: np.ndarray) -> str:
     """The likeliest letters behind one lower-case token."""
-    plain = _PLAIN.fullmatch(token)
-    if plain and not _LONG_RUN.search(plain[1]):
-        return plain[1]
+    plain = token if token.isalpha() else (_PLAIN.fullmatch(token) or ("", ""))[1]
+    if plain and not _LONG_RUN.search(plain):
+        return plain
     # best reading for each pair of last letter classes: score, letters
     states: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
     before = ""
@@ -102,14 +110,14 @@ def restore(token: str, language: np.ndarray) -> str:
         for (a, b), (score, letters) in states.items():
             for cost, letter in options:
                 if letter:
-                    k = int(letter_class(np.array([ord(letter)]))[0])
-                    key, total = (b, k), score + cost + float(language[a, b, k])
+                    k = one_class(letter)
+                    key, total = (b, k), score + cost + language.item(a, b, k)
                 else:
                     key, total = (a, b), score + cost
                 if key not in reached or total > reached[key][0]:
                     reached[key] = (total, letters + letter)
         states = reached
-    return max((score + float(language[a, b, 0]), letters) for (a, b), (score, letters) in states.items())[1]
+    return max((score + language.item(a, b, 0), letters) for (a, b), (score, letters) in states.items())[1]
 
 
 def evidence_names(word: str) -> list[str]:
@@ -133,23 +141,23 @@ class Model:
     border: float = math.inf
 
     def __post_init__(self):
-        self.known = Recent()
-
-    def __getstate__(self):
-        return {k: v for k, v in self.__dict__.items() if k != "known"}
-
-    def __setstate__(self, state):
-        self.__dict__.update(state)
-        self.known = Recent()
+        self.known: dict[str, tuple[str, ...]] = {}  # tokens with evidence
+        self.harmless: set[str] = set()              # tokens without
 
     def strength(self, text: str) -> float:
         """Sum of the strongest evidence in a text."""
         found: dict[str, float] = {}
-        for token in tokens(text):
-            names = self.known[token]
+        for token in tokens(text) - self.harmless:
+            names = self.known.get(token)
             if names is None:
                 names = tuple(n for n in evidence_names(restore(token, self.language)) if n in self.evidence)
-                self.known.put(token, names)
+                if len(self.known) + len(self.harmless) >= REMEMBERED:
+                    self.known.clear()
+                    self.harmless.clear()
+                if names:
+                    self.known[token] = names
+                else:
+                    self.harmless.add(token)
             for name in names:
                 found[name] = self.evidence[name]
         return sum(sorted(found.values())[-STRONGEST:])
@@ -212,6 +220,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
 
     counted = (rows.select("text", "toxic").mapInArrow(name_evidence, "name string, toxic int, n long").groupBy("name")
                .agg(F.sum(F.col("n") * F.col("toxic")).alias("bad"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("good")))
+    counted = materialize(counted)
     totals = counted.where("name = ''").first()
     if totals is None or not totals["bad"]:
         return Model(language, {})
