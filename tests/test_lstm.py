@@ -38,3 +38,18 @@ def test_learns_a_sine_better_than_persistence():
     persistence = x[cut:, -1]
     assert np.mean((pred - y[cut:]) ** 2) < np.mean((persistence - y[cut:]) ** 2)
     assert 1 <= epochs <= 15
+
+
+def test_repeated_windows_count_as_often_as_they_occur():
+    rng = np.random.default_rng(3)
+    few = rng.random((6, 9))
+    rows = np.repeat(few, [1, 2, 30, 8, 9, 1], axis=0)
+    x, y = rows[:, :-1], rows[:, -1]
+    shorter, labels, weight = lstm.distinct_windows(x, y)
+    assert len(labels) < len(y) and np.isclose(weight.sum(), len(y)) and weight.max() <= 8
+    shape = lstm.Shape(hidden=4)
+    flat = lstm.init_params(shape, 2)
+    loss, grad = lstm.loss_and_grad(shape, flat, x, y, np.float64)
+    same_loss, same_grad = lstm.loss_and_grad(shape, flat, shorter, labels, np.float64, weight / weight.mean())
+    assert np.isclose(loss, same_loss) and np.allclose(grad, same_grad)
+    assert np.allclose(lstm.mse(shape, flat, x, y), lstm.mse(shape, flat, shorter, labels, weight=weight))

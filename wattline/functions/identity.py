@@ -79,11 +79,3 @@ def fingerprint(agent_version: Column, gpu_model: Column, os_type: Column, os_ve
         parts += [F.lit(prefix), python_json_string(F.coalesce(col, F.lit("unknown")))]
     text = F.concat(*parts, F.lit("}"))
     return F.substring(F.sha2(F.encode(text, "UTF-8"), 256), 1, 16)
-
-
-def hex_similarity(a: Column, b: Column, digits: int = 16) -> Column:
-    """``1 - (differing positions) / digits`` between two hex strings."""
-    pos = F.sequence(F.lit(1), F.lit(digits))
-    diff = F.aggregate(pos, F.lit(0),
-                       lambda acc, i: acc + F.when(F.substring(a, i, 1) != F.substring(b, i, 1), 1).otherwise(0))
-    return F.lit(1.0) - diff / float(digits)

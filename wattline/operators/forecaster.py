@@ -13,7 +13,6 @@ A model is a table of one row per key: the flat weights plus the scaler
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -250,7 +249,3 @@ def models_to_frame(spark: SparkSession, models: dict[str, dict], extra: dict[st
 def frame_to_models(df: DataFrame) -> dict[str, dict]:
     return {r[KEY_COL]: {"params": np.asarray(r.params, dtype=np.float64), "min_w": r.min_w, "max_w": r.max_w,
                          "epochs_run": r.epochs_run, "val_loss": r.val_loss} for r in df.collect()}
-
-
-def key_values(key: str) -> dict:
-    return json.loads(key)

@@ -197,7 +197,3 @@ def minmax_scale(series: DataFrame, stats: DataFrame | None = None, keys: Sequen
     scaled = F.when(span == 0, F.lit(0.0)).otherwise((F.col(value_col) - F.col("min_w")) / span)
     return (df.withColumn("scaled", scaled)
             .withColumn("restored", F.col("scaled") * span + F.col("min_w")))
-
-
-def minmax_inverse(scaled: Column, min_w: Column, max_w: Column) -> Column:
-    return scaled * (max_w - min_w) + min_w

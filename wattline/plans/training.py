@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from wattline.operators import forecaster as fcast
 from wattline.operators import series as ser
 from wattline.operators.forecasts import DOUBLE_EPSILON
-from wattline.operators.ordered import _key_join
 from wattline.session import checkpoint_root
 from wattline.sources.models import has_model, load_model, save_model
 
@@ -98,10 +96,3 @@ def forecaster_models(spark: SparkSession, cleaned: DataFrame, store: str, keys:
     if not has_model(spark, store, kind, version):
         train_forecaster(spark, cleaned, store, keys, version)
     return fcast.frame_to_models(load_model(spark, store, kind, version))
-
-
-def today_version() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d")
-
-
-__all__ = ["train_forecaster", "forecaster_models", "training_sequences", "_key_join"]
