@@ -3,6 +3,7 @@
 import json
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,6 +89,24 @@ def test_neighbours_have_high_recall(spark):
     assert hits >= 270 and [i for i, _ in found[100]] == [7, *range(101, 110)]
 
 
+@pytest.mark.parametrize("subtree", [neighbours.SUBTREE, 500])
+def test_neighbours_are_found_in_a_large_table(spark, monkeypatch, subtree):
+    """Directions without clusters are the hardest; small subtrees make queries climb past their border."""
+    monkeypatch.setattr(neighbours, "SUBTREE", subtree)
+    points = np.random.default_rng(8).standard_normal((30_000, 64)).astype(np.float32)
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    vectors = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(points)), "embedding": list(points)}))
+    found = {}
+    for r in neighbours.nearest(vectors, vectors.where("vec_id % 1000 = 0"), candidates=100).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for q in range(0, len(points), 1_000):
+        distance = ((points - points[q]) ** 2).sum(axis=1)
+        distance[q] = np.inf
+        hits += len(found[q] & set(np.argsort(distance)[:10].tolist()))
+    assert hits >= 0.9 * 300
+
+
 def test_few_and_no_vectors(spark):
     vectors = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "vec_id long, embedding array<float>")
     assert [(r.query_id, r.rank, r.vec_id) for r in neighbours.nearest(vectors, vectors.where("vec_id = 0")).collect()] == [(0, 1, 1)]
