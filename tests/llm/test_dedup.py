@@ -91,6 +91,17 @@ def test_small_groups_lose_no_link(corpus, monkeypatch):
     assert sorted(jaccard_join.near_duplicates(docs).collect()) == want
 
 
+def test_a_task_gets_a_bounded_block_of_visitors(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "GROUP_SETS", 50)
+    visits = spark.range(1_000).selectExpr("id as set_key", "7L as `group`", "id < 40 as at_home")
+    tasks = {}
+    for r in jaccard_join.deal_visits(visits).collect():
+        tasks.setdefault((r.group, r.block), []).append(r)
+    assert max(map(len, tasks.values())) < 40 + 2 * 50
+    assert all(sum(r.at_home for r in own) == 40 for own in tasks.values())
+    assert sorted(r.set_key for own in tasks.values() for r in own if not r.at_home) == list(range(40, 1_000))
+
+
 def cut(texts):
     seen, out = set(), {}
     for doc_id, raw in sorted(texts):

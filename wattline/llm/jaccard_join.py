@@ -33,7 +33,7 @@ PERCENT = 75          # least intersection, in percent of the union
 COUNTER_BITS = 22     # the token count table has 2**22 counters
 COUNTER_BLOCKS = 64   # the table is added up in so many parts
 TOKEN_BYTES = 6       # of each hash that travel to a group, enough to tell its tokens apart
-GROUP_SETS = 5_000    # sets in one group; more of a kind make further groups
+GROUP_SETS = 5_000    # sets in one group, and visitors that a task compares with them; more make further groups and tasks
 
 
 def _needed(n: np.ndarray | int, percent: int):
@@ -178,6 +178,20 @@ def link_sets(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[t
     return edges
 
 
+def deal_visits(visits: DataFrame) -> DataFrame:
+    """Give the visits to each group a ``block``, so that a task gets one block of visitors and the sets at home.
+
+    ``visits`` has set_key, group and at_home.  Sets at home go to every block
+    of their group; groups that only one set visits are left out.
+    """
+    busy = (visits.groupBy("group").agg(F.count(F.lit(1)).alias("sets"), F.count_if(~F.col("at_home")).alias("visitors"))
+            .where("sets > 1").select("group", F.greatest(F.ceil(F.col("visitors") / GROUP_SETS), F.lit(1)).alias("blocks")))
+    # another hash than the one that deals sets to their home groups
+    own = F.pmod(F.xxhash64("set_key", F.lit("visitor")), F.col("blocks"))
+    blocks = F.when(F.col("at_home"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(own))
+    return visits.join(busy, "group").select("set_key", "group", "at_home", F.explode(blocks).alias("block"))
+
+
 def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, parts: int | None = None) -> DataFrame:
     """Group documents connected by links between texts of similar word shingles.
 
@@ -205,8 +219,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     matrix = placed.select("token", F.col("home").alias("group"), F.col("size_class").alias("group_class")).distinct()
     visits = materialize(placed.join(matrix, "token").where(F.abs(F.col("size_class") - F.col("group_class")) <= 1)
                          .select("set_key", "group", (F.col("group") == F.col("home")).alias("at_home")).distinct())
-    busy = visits.groupBy("group").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("group")
-    visits = visits.join(busy, "group", "left_semi")
+    visits = deal_visits(visits)
     asked = nodes.join(visits, "set_key", "left_semi").where("node is not null")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,7 +257,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
                 edges = link_sets(rows["node"].to_numpy()[chosen], [sets[k] for k in chosen], percent)
         return pd.DataFrame(edges, columns=["a", "b"]).astype("int64")
 
-    edges = visits.join(contents, "set_key").groupBy("group").applyInPandas(open_group, "a long, b long")
+    edges = visits.join(contents, "set_key").groupBy("group", "block").applyInPandas(open_group, "a long, b long")
     reached = smallest_reachable(edges)
     classes = nodes.join(reached, nodes["node"] == reached["node"], "left").select(
         "set_key", F.coalesce("component", nodes["node"]).alias("component_id"))
