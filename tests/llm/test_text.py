@@ -80,6 +80,27 @@ TEXT = ("Head & line\nFirst paragraph with several plain words in it and a secon
         "Third paragraph ends the story here.")
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content-sidebar-wrap"', 'div class="page has-sidebar"',
+                                     'div class="main-content no-comments"', 'form action="/"'])
+@pytest.mark.parametrize("name", ["article", "div"])
+def test_wrappers_of_the_article_are_no_asides(wrapper, name):
+    """Made-up pages; their menus, adverts and comments stay out."""
+    story = PAGE % (name, name)
+    if name == "div":
+        story = story.replace("ends the story here.", "ends the story here." + " More words follow." * 20)
+    page = story.replace("<body>", f"<body><{wrapper}>").replace("<footer>", f"</{wrapper.split()[0]}><footer>")
+    weights = html_text.fit_weights({})
+    assert html_text.main_text(page, weights) == html_text.main_text(story, weights) != ""
+
+
+def test_comments_and_teasers_stay_asides():
+    """A made-up page whose comments and teasers are articles of their own."""
+    story = "<main><p>" + "The story has many words. " * 9 + "</p></main>"
+    other = ('<div class="related"><article>Read this too</article></div><div id="comments"><article class="comment-body">'
+             + "I say a lot about it. " * 50 + "</article></div>")
+    assert html_text.main_text(story + other, html_text.fit_weights({})) == ("The story has many words. " * 9).strip()
+
+
 def test_main_text(spark):
     """Made-up pages with and without markup for the article."""
     pages = [PAGE % ("article", "article"), PAGE % ("div", "div"), None, "", "<p", "plain words only"]

@@ -6,7 +6,8 @@ main text (an ``article`` or ``main`` element); one linear scan then finds the
 contiguous run with the highest total.  Menus, notices and footers have few
 words between many tags and fall outside it.  The run is widened to whole
 blocks, and elements that never hold an article's text (scripts, forms,
-navigation, adverts, reader comments) are left out even inside it.
+navigation, adverts, reader comments) are left out even inside it.  An element
+that only looks like one of these, but holds the article, counts as a wrapper.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,6 +41,8 @@ ASIDE_WORDS = re.compile(
     r"breadcrumbs?|side-?bar|footer|header|masthead|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|"
     r"signup|login|search|social|share|sharing|related|recommended|widget|pager|pagination|toolbar|copyright|"
     r"complementary|contentinfo|navigation)(?:$|[\s_-])", re.I)
+# Class and id names of reader comments, which can hold ``article`` elements and more words than the article.
+COMMENTS = re.compile(r"(?:^|\s)(?:comment(?:[_-]\S*)?|comments|commentlist|respond|replies|disqus\S*)(?:$|\s)", re.I)
 # Elements that end a block of text.
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "dir", "div",
           "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head",
@@ -49,33 +53,79 @@ MAIN = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
+@dataclass(eq=False)
+class Element:
+    """An element that may be an aside, or one that labels the main text; ``around`` are the asides it lies in."""
+
+    around: tuple[Element, ...]
+    comments: bool
+    words: int = 0
+    wrapper: bool = False
+
+
 @dataclass
 class Block:
     """Text between two block borders, and the tags read since the block before it.
 
     ``own`` leaves out tags of elements that are no part of an article.
+    ``inside`` are the possible asides around the block, ``tags_inside`` those around each tag.
     """
 
     parts: list[str] = field(default_factory=list)
     tags: list[str] = field(default_factory=list)
     own: list[str] = field(default_factory=list)
+    inside: tuple[Element, ...] = ()
+    tags_inside: list[tuple[Element, ...]] = field(default_factory=list)
     aside: bool = False
     labelled: bool = False
 
+    @cached_property
     def text(self) -> str:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
+def find_wrappers(blocks: list[Block], asides: list[Element], mains: list[Element]) -> None:
+    """Mark possible asides that hold the main text: a labelled element, or else most of the page's words.
+
+    Labelled elements count from the longest on, as long as they hold more
+    words than the labelled text found so far; this leaves out teasers.
+    """
+    def shown(inside: tuple[Element, ...]) -> bool:
+        return all(e.wrapper for e in inside)
+
+    def labelled() -> int:
+        return sum(len(b.text.split()) for b in blocks if b.labelled and shown(b.inside))
+
+    found = labelled()
+    for main in sorted(mains, key=lambda e: -e.words):
+        if main.words > found and not main.comments and not any(e.comments for e in main.around) and not shown(main.around):
+            for e in main.around:
+                e.wrapper = True
+            found = labelled()
+    if not found:
+        half = sum(len(b.text.split()) for b in blocks) / 2
+        for e in asides:
+            e.wrapper = e.wrapper or e.words > half and not e.comments
+
+
 def read_blocks(page: str) -> list[Block]:
     """The page's blocks in order; malformed markup is read as far as it goes."""
     blocks, now = [], Block()
-    open_tags: list[tuple[str, bool]] = []  # name, whether it starts an aside
-    asides = mains = at = 0
+    open_tags: list[tuple[str, Element | None, Element | None]] = []  # name, as a possible aside, as a label
+    asides: list[Element] = []
+    mains: list[Element] = []
+    inside: tuple[Element, ...] = ()
+    at = 0
 
     def border() -> None:
         nonlocal now
         if now.parts:
-            now.aside, now.labelled = asides > 0, mains > 0
+            labels = [m for _, _, m in open_tags if m]
+            now.inside, now.labelled = inside, bool(labels)
+            if inside or labels:
+                words = len(now.text.split())
+                for e in (*inside, *labels):
+                    e.words += words
             blocks.append(now)
             now = Block()
 
@@ -101,25 +151,32 @@ def read_blocks(page: str) -> list[Block]:
         elif name == "br":
             now.parts.append(" ")
         now.tags.append(found["close"] + name)
-        if not asides:
-            now.own.append(found["close"] + name)
+        now.tags_inside.append(inside)
         if found["close"]:
             depth = next((k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] == name), None)
             if depth is not None:
-                for closed, was_aside in open_tags[depth:]:
-                    asides -= was_aside
-                    mains -= closed in MAIN
                 del open_tags[depth:]
+                inside = tuple(e for _, e, _ in open_tags if e)
         elif name not in EMPTY and name in BLOCKS | ASIDE:
             if name == "p" and open_tags and open_tags[-1][0] == "p":
                 open_tags.pop()
             marks = " ".join(v for k, *values in _ATTRIBUTE.findall(found["rest"]) if k.lower() in ("class", "id", "role")
                              for v in values)
             is_aside = name in ASIDE or (name not in MAIN | {"body", "html"} and ASIDE_WORDS.search(marks) is not None)
-            open_tags.append((name, is_aside))
-            asides += is_aside
-            mains += name in MAIN
+            comments = COMMENTS.search(marks) is not None
+            aside = Element(inside, comments) if is_aside else None
+            main = Element(inside, comments) if name in MAIN else None
+            open_tags.append((name, aside, main))
+            if aside:
+                asides.append(aside)
+                inside += (aside,)
+            if main:
+                mains.append(main)
     border()
+    find_wrappers(blocks, asides, mains)
+    for block in blocks:
+        block.aside = not all(e.wrapper for e in block.inside)
+        block.own = [t for t, around in zip(block.tags, block.tags_inside) if all(e.wrapper for e in around)]
     return blocks
 
 
@@ -131,7 +188,7 @@ def count_tokens(page: str) -> Counter:
     counts: Counter = Counter()
     for block in read_blocks(page):
         side = "+" if block.labelled and not block.aside else "-"
-        counts[side + "word"] += len(block.text().split())
+        counts[side + "word"] += len(block.text.split())
         for tag in block.tags:
             counts[side + "<" + tag] += 1
     return counts
@@ -158,7 +215,7 @@ def main_text(page: str, weights: Weights) -> str:
     blocks = read_blocks(page)
     best, best_range = 0.0, (0, 0)
     total, start = 0.0, 0
-    texts = [b.text() for b in blocks]
+    texts = [b.text for b in blocks]
     for k, block in enumerate(blocks):
         if block.aside:  # left out in any case, so it hardly counts against a run that goes on behind it
             total -= 0.5
