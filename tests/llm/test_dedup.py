@@ -121,6 +121,17 @@ def test_repeated_passages(corpus):
     assert got == cut([(i, (t or "").encode()) for i, t, *_ in rows])
 
 
+def test_different_texts_with_one_id_or_none(spark):
+    """Made-up texts; the shorter ones end before the passage that the longer ones share."""
+    rng = random.Random(9)
+    passage = words(rng, 60)
+    texts = [(1, passage)] + [(i, t) for i in (None, 2) for t in 
+                                (f"{words(rng, 90)}{i}{passage}", "short", words(rng, 30), f"{passage}{i}{words(rng, 9)}")]
+    rows = repeated_text.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    want = sorted((str(i), t.replace(passage, "") if i != 1 else t) for i, t in texts)
+    assert sorted((str(r.doc_id), bytes(r.kept).decode()) for r in rows) == want
+
+
 def test_passages_across_pieces_of_a_long_text(spark, monkeypatch):
     monkeypatch.setattr(repeated_text, "PIECE", 1_000)
     text = words(random.Random(3), 400)

@@ -111,14 +111,14 @@ def find_anchors(raw: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     return {k: np.concatenate(v) if v else np.empty(0, dtype=np.int64) for k, v in found.items()}
 
 
-def first_of_each(name: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def first_of_each(name: np.ndarray, doc: np.ndarray, text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order by name and position, and whether each entry in it repeats an earlier one elsewhere."""
-    order = np.lexsort((start, doc, name))
-    name, doc, start = name[order], doc[order], start[order]
+    order = np.lexsort((start, text, doc, name))
+    name, doc, text, start = name[order], doc[order], text[order], start[order]
     new = np.ones(len(order), dtype=bool)
     new[1:] = name[1:] != name[:-1]
     head = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
-    return order, (doc != doc[head]) | (start != start[head])
+    return order, (doc != doc[head]) | (text != text[head]) | (start != start[head])
 
 
 def _pack(part: np.ndarray, parts: int, kind: int, **columns: np.ndarray) -> pa.RecordBatch:
@@ -137,33 +137,49 @@ def _unpack(rows: pd.DataFrame, **kinds: type) -> list[np.ndarray]:
     return [np.frombuffer(b"".join(rows[c]), dtype=t) for c, t in kinds.items()]
 
 
-_ENTRY = {"name": np.uint64, "whole": np.uint64, "doc": np.int64, "start": np.int64, "n": np.int32}
+_ENTRY = {"name": np.uint64, "whole": np.uint64, "doc": np.int64, "text": np.int64, "start": np.int64, "n": np.int32}
 _ENTRY_SCHEMA = "part int, kind int, " + ", ".join(f"{c} binary" for c in _ENTRY)
-_MARK = {"doc": np.int64, "start": np.int64, "n": np.int32}
+_MARK = {"doc": np.int64, "text": np.int64, "start": np.int64, "n": np.int32}
 _MARK_SCHEMA = "part int, kind int, " + ", ".join(f"{c} binary" for c in _MARK)
 TO_COMPARE, REPEATED, UNCLEAR = 0, 1, 2  # kinds of entries and marks
 
 
-def _by_doc(doc: np.ndarray, parts: int) -> np.ndarray:
-    return (mix(doc.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+def _by_text(doc: np.ndarray, text: np.ndarray, parts: int) -> np.ndarray:
+    return (mix(doc.astype(np.uint64) ^ text.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
 
 
-def _entries(name, whole, doc, start, n, parts) -> Iterator[pa.RecordBatch]:
+class Marks:
+    """Marked strings, to be looked up by the id and the hash of their text."""
+
+    def __init__(self, rows: pd.DataFrame):
+        columns = _unpack(rows, **_MARK)
+        order = np.lexsort((columns[1], columns[0]))
+        self.doc, self.text, self.start, self.n = (c[order] for c in columns)
+
+    def of(self, doc_id: int, text_hash: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and numbers of the strings marked in one text."""
+        low, high = np.searchsorted(self.doc, doc_id, side="left"), np.searchsorted(self.doc, doc_id, side="right")
+        own = self.text[low:high]
+        a, b = low + np.searchsorted(own, text_hash, side="left"), low + np.searchsorted(own, text_hash, side="right")
+        return self.start[a:b], self.n[a:b]
+
+
+def _entries(name, whole, doc, text, start, n, parts) -> Iterator[pa.RecordBatch]:
     """Entries to compare elsewhere, and those that repeat another one of this task."""
-    order, again = first_of_each(whole, doc, start)
+    order, again = first_of_each(whole, doc, text, start)
     for kind, chosen in ((TO_COMPARE, order[~again]), (REPEATED, order[again])):
-        part = (mix(name[chosen]) % np.uint64(parts)).astype(np.int64) if kind == TO_COMPARE else _by_doc(doc[chosen], parts)
-        yield _pack(part, parts, kind, name=name[chosen], whole=whole[chosen], doc=doc[chosen], start=start[chosen],
-                    n=n[chosen].astype(np.int32))
+        part = (mix(name[chosen]) % np.uint64(parts)).astype(np.int64) if kind == TO_COMPARE else _by_text(doc[chosen], text[chosen], parts)
+        yield _pack(part, parts, kind, name=name[chosen], whole=whole[chosen], doc=doc[chosen], text=text[chosen],
+                    start=start[chosen], n=n[chosen].astype(np.int32))
 
 
 def _settle(rows: pd.DataFrame, parts: int) -> pd.DataFrame:
     """Marks for the entries of one part: repeated ones, and those that need a closer look."""
     passed = rows[rows["kind"] == REPEATED]
     _, _, *known = _unpack(passed, **_ENTRY)
-    name, whole, doc, start, n = _unpack(rows[rows["kind"] == TO_COMPARE], **_ENTRY)
-    order, again = first_of_each(whole, doc, start)
-    name, whole, doc, start, n = (a[order] for a in (name, whole, doc, start, n))
+    name, whole, doc, text, start, n = _unpack(rows[rows["kind"] == TO_COMPARE], **_ENTRY)
+    order, again = first_of_each(whole, doc, text, start)
+    name, whole, doc, text, start, n = (a[order] for a in (name, whole, doc, text, start, n))
     first = np.flatnonzero(~again)
     first = first[np.lexsort((whole[first], name[first]))]
     a, b = name[first], whole[first]
@@ -174,9 +190,9 @@ def _settle(rows: pd.DataFrame, parts: int) -> pd.DataFrame:
     mixed[bucket[1:][differs]] = True
     unclear = mixed[bucket] if len(first) else unclear
     out = []
-    for kind, columns in ((REPEATED, known), (REPEATED, [doc[again], start[again], n[again]]),
-                          (UNCLEAR, [doc[first][unclear], start[first][unclear], n[first][unclear]])):
-        out.append(_pack(_by_doc(columns[0], parts), parts, kind, doc=columns[0], start=columns[1], n=columns[2]).to_pandas())
+    for kind, columns in ((REPEATED, known), (REPEATED, [c[again] for c in (doc, text, start, n)]),
+                          (UNCLEAR, [c[first][unclear] for c in (doc, text, start, n)])):
+        out.append(_pack(_by_text(*columns[:2], parts), parts, kind, **dict(zip(_MARK, columns))).to_pandas())
     return pd.concat(out)
 
 
@@ -193,75 +209,73 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     doc_id, or before in the same text; strings are judged on the texts as
     given and never span two texts.  Returns doc_id, n_bytes, n_removed,
     n_spans (maximal runs of removed bytes) and kept (the remaining bytes).  A
-    null text is empty; null ids count as one, the last; rows that repeat id and
-    text are one text and are cut alike; an empty table gives no rows.
+    null text is empty; null ids count as the last; different texts that share
+    an id, or have none, follow each other in the order of their hashes; rows that
+    repeat id and text are one text and are cut alike; an empty table gives no rows.
     """
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID))).alias("doc_id"),
-                        F.coalesce("text", F.lit("")).alias("text"))
+                        F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     parts = _parts(texts)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw, bounds = text_bytes(batch["text"])
             found = find_anchors(raw, bounds)
+            if not len(found["first"]):
+                continue
             at = np.searchsorted(bounds, found["first"], side="right") - 1
-            yield from _entries(found["gram"], found["whole"], batch["doc_id"].to_numpy()[at], found["first"] - bounds[at],
-                                found["n"], parts)
+            yield from _entries(found["gram"], found["whole"], batch["doc_id"].to_numpy()[at],
+                                batch["text_hash"].to_numpy()[at], found["first"] - bounds[at], found["n"], parts)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=1)
         for batch in batches:
             packed = [packer.compress(t) for t in batch["text"].cast(pa.binary()).to_pylist()]
+            part = _by_text(batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy(), parts)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_by_doc(batch["doc_id"].to_numpy(), parts), pa.int32()), batch["doc_id"], pa.array(packed, pa.binary())],
-                names=["part", "doc_id", "packed"])
+                [pa.array(part, pa.int32()), batch["doc_id"], batch["text_hash"], pa.array(packed, pa.binary())],
+                names=["part", "doc_id", "text_hash", "packed"])
 
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
         return _settle(rows, parts)
 
     def look_closer(texts: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
         """Entries for each single string of unclear anchors, by their own identifiers."""
-        reader, rows = zstandard.ZstdDecompressor(), []
-        doc, start, n = _unpack(marks, **_MARK)
-        order = np.argsort(doc, kind="stable")
-        doc, start, n = doc[order], start[order], n[order]
+        reader, rows, marked = zstandard.ZstdDecompressor(), [], Marks(marks)
         waiting, held = [], 0
-        texts = texts.drop_duplicates("doc_id")
-        for k, (doc_id, packed) in enumerate(zip(texts["doc_id"], texts["packed"])):
-            a, b = np.searchsorted(doc, [doc_id, doc_id + 1] if doc_id < NO_ID else [doc_id, doc_id])
-            b = b if doc_id < NO_ID else len(doc)
-            if b > a:
+        texts = texts.drop_duplicates(["doc_id", "text_hash"])
+        for k, (doc_id, text_hash, packed) in enumerate(zip(texts["doc_id"], texts["text_hash"], texts["packed"])):
+            start, n = marked.of(doc_id, text_hash)
+            if len(start):
                 raw = np.frombuffer(reader.decompress(packed), dtype=np.uint8)
-                for first, count in zip(start[a:b], n[a:b]):
+                for first, count in zip(start, n):
                     grams = Grams(raw[first:first + count - 1 + LENGTH])
-                    waiting.append((refined(grams, np.arange(count)), np.full(count, doc_id), np.arange(first, first + count)))
+                    waiting.append((refined(grams, np.arange(count)), np.full(count, doc_id),
+                                    np.full(count, text_hash), np.arange(first, first + count)))
                     held += count
             if waiting and (held > 2_000_000 or k == len(texts) - 1):
-                name, of, at = (np.concatenate(c) for c in zip(*waiting))
-                rows += [e.to_pandas() for e in _entries(name, name, of, at, np.ones(len(at)), parts)]
+                name, of, text, at = (np.concatenate(c) for c in zip(*waiting))
+                rows += [e.to_pandas() for e in _entries(name, name, of, text, at, np.ones(len(at)), parts)]
                 waiting, held = [], 0
         if waiting:
-            name, of, at = (np.concatenate(c) for c in zip(*waiting))
-            rows += [e.to_pandas() for e in _entries(name, name, of, at, np.ones(len(at)), parts)]
+            name, of, text, at = (np.concatenate(c) for c in zip(*waiting))
+            rows += [e.to_pandas() for e in _entries(name, name, of, text, at, np.ones(len(at)), parts)]
         return pd.concat(rows) if rows else pd.DataFrame(columns=["part", "kind", *_ENTRY])
 
     def cut(texts: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
-        reader, out = zstandard.ZstdDecompressor(), []
-        doc, start, n = _unpack(marks, **_MARK)
-        order = np.argsort(doc, kind="stable")
-        doc, start, n = doc[order], start[order], n[order]
-        for doc_id, packed in zip(texts["doc_id"], texts["packed"]):
+        reader, out, marked = zstandard.ZstdDecompressor(), [], Marks(marks)
+        for doc_id, text_hash, packed in zip(texts["doc_id"], texts["text_hash"], texts["packed"]):
             raw = np.frombuffer(reader.decompress(packed), dtype=np.uint8)
-            a, b = np.searchsorted(doc, doc_id, side="left"), np.searchsorted(doc, doc_id, side="right")
+            start, n = marked.of(doc_id, text_hash)
             change = np.zeros(len(raw) + 1, dtype=np.int32)
-            np.add.at(change, start[a:b], 1)
-            np.add.at(change, start[a:b] + n[a:b] - 1 + LENGTH, -1)
+            np.add.at(change, start, 1)
+            np.add.at(change, start + n - 1 + LENGTH, -1)
             gone = np.cumsum(change[:-1]) > 0
             spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
             out.append((None if doc_id == NO_ID else doc_id, len(raw), int(gone.sum()), spans, raw[~gone].tobytes()))
         return pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]).astype({"doc_id": "Int64"})
 
-    packed = texts.mapInArrow(compress, "part int, doc_id long, packed binary")
+    packed = texts.mapInArrow(compress, "part int, doc_id long, text_hash long, packed binary")
     marks = materialize(texts.mapInArrow(anchors, _ENTRY_SCHEMA).groupBy("part").applyInPandas(settle, _MARK_SCHEMA))
     singles = (packed.groupBy("part").cogroup(marks.where(F.col("kind") == UNCLEAR).groupBy("part"))
                .applyInPandas(look_closer, _ENTRY_SCHEMA).groupBy("part").applyInPandas(settle, _MARK_SCHEMA))
