@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import bpe, exact_dedup, hilbert_shards, html_text, jaccard_join, neighbours, repeated_text, source_mix, toxicity
+from wattline.llm import bpe, exact_dedup, hilbert_shards, html_text, jaccard_join, merkle, neighbours, repeated_text, source_mix, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -79,3 +79,24 @@ def remove_repeated_text(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes or more that occurred earlier."""
     return repeated_text.remove_repeats(_table(spark, root, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def prove_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document in a Merkle tree over the corpus, and whether it still leads to the root.
+
+    To show that a proof finds changes, a fifth of the documents is checked
+    with a text whose capital letters were made small.
+    """
+    docs = _table(spark, root, "documents")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+    def leaf(text):
+        return merkle.row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0,
+                     leaf(F.translate("text", capitals, capitals.lower())))
+    leaves = docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"), changed.alias("changed"))
+    proven = merkle.add_proofs(leaves, "leaf", "source", "doc_id")
+    folded = merkle.fold(F.coalesce("changed", "leaf"), F.col("path"))
+    return proven.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("path")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
