@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import bpe, exact_dedup, hilbert_shards, html_text, jaccard_join, merkle, neighbours, repeated_text, source_mix, toxicity
+from wattline.llm import (bpe, exact_dedup, hilbert_shards, html_text, jaccard_join, merkle, neighbours, repeated_text, source_mix,
+                          token_counts, toxicity)
+
+CONTEXT_TOKENS = 4_096  # longest text that a model reads at once
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -100,3 +103,10 @@ def prove_documents(spark: SparkSession, root: str) -> DataFrame:
     folded = merkle.fold(F.coalesce("changed", "leaf"), F.col("path"))
     return proven.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("path")).alias("proof_sha256"),
                          folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def count_tokens(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """How many tokens every document has, and which ones a model can't read at once."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    counted = token_counts.count_tokens(docs, token_counts.read_model(model_path))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
