@@ -35,7 +35,7 @@ _SPACE_RUN = regex.compile(r" (?:\p{White_Space}|$)")
 _WORD_SPACE = regex.compile(r" (?=\P{White_Space})")
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable character that stands for each byte in vocabulary files, mapped to the byte."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
@@ -47,7 +47,7 @@ class Encoder:
 
     def __init__(self, content: str):
         spec = json.loads(content)
-        letters = _byte_letters()
+        letters = byte_letters()
         vocab: dict[str, int] = spec["model"]["vocab"]
         raw = {name: bytes(letters[c] for c in name) for name in vocab if all(c in letters for c in name)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}

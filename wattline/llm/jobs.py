@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.llm import (bpe, exact_dedup, hilbert_shards, html_text, jaccard_join, merkle, neighbours, repeated_text, source_mix,
-                          token_counts, toxicity)
+                          token_alignment, token_counts, toxicity)
 
 CONTEXT_TOKENS = 4_096  # longest text that a model reads at once
 
@@ -110,3 +110,9 @@ def count_tokens(spark: SparkSession, root: str, model_path: str | None = None)
     docs = _table(spark, root, "documents").select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     counted = token_counts.count_tokens(docs, token_counts.read_model(model_path))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def align_tokenizers(spark: SparkSession, root: str, vocabulary_path: str | None = None, model_path: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers go together in every document, and how common their pairs are in the corpus."""
+    return token_alignment.link_statistics(_table(spark, root, "documents"), bpe.read_vocabulary(vocabulary_path),
+                                           token_counts.read_model(model_path))
