@@ -106,35 +106,66 @@ def test_stream_ingest_equals_batch_and_stores_once(spark, folder):
     assert spark.read.parquet(os.path.join(out, "cleaned")).count() == accepted
 
 
-def test_stream_forecast_equals_batch_run(spark, folder):
-    import numpy as np
-    from pyspark.sql import functions as F
-
+def _service(spark, folder, out, first, last):
     from wattline.operators import lstm
-    from wattline.plans import forecasting as plan
+    from wattline.streaming.forecast import ForecastService
+
+    # Untrained weights are enough to check what every run saw.
+    models = {"{}": {"params": lstm.init_params(lstm.Shape(64), 3), "min_w": 50.0, "max_w": 800.0, "epochs_run": 0, "val_loss": 0.0}}
+    return ForecastService(spark, models, out, first, last), models
+
+
+def _feed(spark, service, folder, out, files):
     from wattline.sources.streams import stream_table
     from wattline.streaming.common import run_to_end
     from wattline.streaming.forecast import forecast_stream
 
-    split_table(folder, "energy_cleaned", ["id"], 3)
-    link_tables(folder, ["forecasts"])
-    # Untrained weights are enough to check that stream and batch agree.
-    models = {"{}": {"params": lstm.init_params(lstm.Shape(64), 3), "min_w": 50.0, "max_w": 800.0,
-                     "epochs_run": 0, "val_loss": 0.0}}
-    out = os.path.join(folder, "out")
-    q = forecast_stream(spark, stream_table(spark, folder, "energy_cleaned", 1), models,
-                        spark.read.parquet(f"{SOURCE}/forecasts.parquet"), out, os.path.join(out, "_ck"))
-    run_to_end(q)
-    made = spark.read.parquet(os.path.join(out, "made")).orderBy("timestamp_from").collect()
-    assert len(made) >= 1
-    last = made[-1]
-    readings = plan.readings_for(spark.read.parquet(f"{SOURCE}/energy_cleaned.parquet"))
-    as_of = readings.agg(F.max("ts")).first()[0]
-    runs = plan.run_times(spark.createDataFrame([(as_of,)], "as_of timestamp"))
-    want = plan.forecast_runs(spark, readings, runs.select("timestamp_from"), models).first()
-    assert last.timestamp_from == want.timestamp_from and last.points == want.points
-    assert abs(last.predicted_power_w - want.predicted_power_w) < 1e-9
-    assert abs(last.last_reading_age_s - want.last_reading_age_s) < 1e-9
-    snaps = [d for d in os.listdir(os.path.join(out, "forecasts"))]
-    assert len(snaps) == len(made)
-    np.testing.assert_allclose(last.predicted_co2_kg, last.predicted_power_w / 1000 / 60 * 0.502)
+    run_to_end(forecast_stream(service, stream_table(spark, folder, "energy_cleaned", files), spark.read.parquet(f"{SOURCE}/forecasts.parquet"),
+                               os.path.join(out, "_checkpoint")))
+    service.finish()
+
+
+def test_forecast_service_sees_what_had_arrived(spark, folder):
+    from pyspark.sql import functions as F
+
+    from wattline.operators import forecasts as fc
+    from wattline.plans import forecasting as plan
+
+    first = 29499840 + 8 * 1440  # 2026-02-10 00:00 UTC, in minutes since 1970
+    last = first + 2000
+    rest = split_table(folder, "energy_cleaned", ["created_at", "id"], 9, first=4)
+    results = []
+    for out, files in ((os.path.join(folder, "parts"), 1), (os.path.join(folder, "whole"), None)):
+        service, models = _service(spark, folder, out, first, last)
+        _feed(spark, service, folder, out, files)
+        if files:
+            rest()
+            _feed(spark, service, folder, out, files)  # continues after the stop
+        results.append({(r.timestamp_to, r.model_version): r for r in service.table.read().collect()})
+    parts, whole = results
+    stored = {(r.timestamp_to, r.model_version): r for r in fc.current_forecasts(spark.read.parquet(f"{SOURCE}/forecasts.parquet")).collect()}
+    assert set(parts) == set(whole) >= set(stored)
+    for key, r in whole.items():
+        assert abs(parts[key].predicted_power_w - r.predicted_power_w) < 1e-6 and parts[key].recommended_strategy == r.recommended_strategy
+    cleaned = spark.read.parquet(f"{SOURCE}/energy_cleaned.parquet")
+    for minute in (first, first + 1, first + 777, last - 60, last):
+        as_of = F.timestamp_seconds(F.lit(minute * 60))
+        runs = plan.run_times(spark.range(1).select(as_of.alias("as_of")))
+        arrived = plan.readings_for(cleaned.where(F.col("created_at") <= as_of), (), as_of, as_of)
+        want = plan.forecast_runs(spark, arrived, runs.select("timestamp_from"), models).first()
+        key = (runs.first().timestamp_to, "lstm_v1")
+        assert want.points >= 72 and abs(whole[key].predicted_power_w - want.predicted_power_w) < 1e-6
+        assert abs(whole[key].predicted_co2_kg - whole[key].predicted_power_w / 1000 / 60 * 0.502) < 1e-12
+    untouched = [k for k in stored if k[1] != "lstm_v1" or not first * 60 <= k[0].timestamp() - 60 <= last * 60]
+    assert untouched and all(tuple(whole[k][c] for c in fc.FORECAST_VALUES) == tuple(stored[k][c] for c in fc.FORECAST_VALUES) for k in untouched)
+
+
+def test_forecast_service_skips_short_series(spark, folder):
+    import pyarrow.parquet as pq
+
+    os.makedirs(f"{folder}/energy_cleaned.parquet")
+    pq.write_table(pq.read_table(f"{SOURCE}/energy_cleaned.parquet").slice(0, 3), f"{folder}/energy_cleaned.parquet/part.parquet")
+    service, _ = _service(spark, folder, f"{folder}/out", 0, 10**9)
+    service.last = service.first + 5
+    _feed(spark, service, folder, f"{folder}/out", None)
+    assert service.table.read().count() == spark.read.parquet(f"{SOURCE}/forecasts.parquet").select("timestamp_to", "model_version").distinct().count()

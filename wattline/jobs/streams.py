@@ -18,10 +18,14 @@ from wattline.sources.streams import stream_table
 from wattline.streaming.common import run_to_end, start
 from wattline.streaming.deadband import deadband_stream
 from wattline.streaming.drift import drift_stream
-from wattline.streaming.forecast import forecast_stream
+from wattline.streaming.forecast import ForecastService, forecast_stream
 from wattline.streaming.ingest import ingest_stream
 from wattline.streaming.quota import quota_stream
 
+# First and last minute that the forecast service forecasts from (UTC).
+SERVICE_START = "2026-02-02 00:01:00"
+SERVICE_END = "2026-03-02 00:00:00"
+
 
 def _out(spark: SparkSession, name: str, out: str | None) -> str:
     checkpoint_root(spark)
@@ -78,13 +82,24 @@ def stream_late_samples(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{base}/rows").where(F.col("kind") == "late").select("id", "device_id", "ts")
 
 
-def stream_forecast(spark: SparkSession, root: str, out: str | None = None,
-                    files_per_trigger: int | None = None) -> DataFrame:
-    """Forecast next-minute fleet power after every micro-batch of cleaned readings."""
+def _run_forecasts(spark: SparkSession, root: str, out: str | None, files_per_trigger: int | None, start_empty: bool) -> DataFrame:
     from wattline.jobs.models import _models
 
-    base = _out(spark, "stream-forecast", out)
-    q = forecast_stream(spark, stream_table(spark, root, "energy_cleaned", files_per_trigger), _models(spark, root),
-                        load(spark, root, "forecasts"), base, f"{base}/_checkpoint")
-    run_to_end(q)
-    return spark.read.parquet(f"{base}/made").drop("batch")
+    base = _out(spark, "forecast-service", out)
+    first, last = (int(spark.sql(f"SELECT unix_seconds(TIMESTAMP '{t}')").first()[0]) // 60 for t in (SERVICE_START, SERVICE_END))
+    service = ForecastService(spark, _models(spark, root), base, first, last)
+    stored = None if start_empty else load(spark, root, "forecasts")
+    run_to_end(forecast_stream(service, stream_table(spark, root, "energy_cleaned", files_per_trigger), stored, f"{base}/_checkpoint"))
+    service.finish()
+    return service.table.read()
+
+
+def forecast_service(spark: SparkSession, root: str, out: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """The lasting forecast table after a month in which every minute was forecast from what had arrived by then."""
+    return _run_forecasts(spark, root, out, files_per_trigger, start_empty=False)
+
+
+def stream_forecast(spark: SparkSession, root: str, out: str | None = None,
+                    files_per_trigger: int | None = None) -> DataFrame:
+    """Only the forecasts that the service itself makes, minute by minute, from a stream of cleaned readings."""
+    return _run_forecasts(spark, root, out, files_per_trigger, start_empty=True)

@@ -93,6 +93,20 @@ def running_total(df: DataFrame, keys: Sequence[str], ts: str, tie: str, value:
                                                                            CHUNK_COL)
 
 
+def greatest_before(df: DataFrame, keys: Sequence[str], ts: str, tie: str, value: Column, out: str,
+                    chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Add ``out``: the greatest ``value`` on earlier rows of the key, in ``(ts, tie)`` order; null on the first."""
+    keys = list(keys)
+    chunked = df.withColumn(CHUNK_COL, time_chunk(ts, chunk_seconds)).withColumn("_v", value)
+    earlier = Window.partitionBy(*keys, CHUNK_COL).orderBy(F.col(ts), F.col(tie)).rowsBetween(Window.unboundedPreceding, -1)
+    body = chunked.withColumn("_local", F.max("_v").over(earlier))
+    earlier_chunks = Window.partitionBy(*keys).orderBy(CHUNK_COL).rowsBetween(Window.unboundedPreceding, -1)
+    tops = chunked.groupBy(*keys, CHUNK_COL).agg(F.max("_v").alias("_top"))
+    tops = tops.select(*keys, CHUNK_COL, F.max("_top").over(earlier_chunks).alias("_before"))
+    return (_key_join(body, tops, [*keys, CHUNK_COL]).withColumn(out, F.greatest("_before", "_local"))
+            .drop("_v", "_local", "_before", CHUNK_COL))
+
+
 def sorted_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], fold, schema: str) -> DataFrame:
     """Run a sequential fold over each key's rows in ``order``.
 
