@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHA256_BLOCK = 64
@@ -79,3 +79,18 @@ def fingerprint(agent_version: Column, gpu_model: Column, os_type: Column, os_ve
         parts += [F.lit(prefix), python_json_string(F.coalesce(col, F.lit("unknown")))]
     text = F.concat(*parts, F.lit("}"))
     return F.substring(F.sha2(F.encode(text, "UTF-8"), 256), 1, 16)
+
+
+def row_identity(rows: DataFrame) -> Column:
+    """SHA-256 over all columns of ``rows``, the same for rows that are equal in each of them.
+
+    Text counts exactly as it is.  Null equals null, NaN equals NaN, and -0.0 equals 0.0.
+    """
+    parts = []
+    for field in rows.schema.fields:
+        value = F.col(field.name)
+        if field.dataType.typeName() in ("double", "float"):
+            value = value + F.lit(0.0)  # turns -0.0 into 0.0
+        text = value.cast("string")
+        parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.sha2(F.concat(*parts).cast("binary"), 256)

@@ -15,6 +15,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.functions.times import event_time
 from wattline.jobs.common import BACKFILL_DAY, FORECAST_AS_OF, load, ts_literal
 from wattline.operators import anomaly
 from wattline.operators import forecaster as fcast
@@ -91,6 +92,19 @@ def score_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return out.select("id", "anomaly_score", "is_anomaly", "anomaly_reason")
 
 
+def anomaly_rate_by_device(spark: SparkSession, root: str) -> DataFrame:
+    """Per device and day, the share of readings that the model flags beside the share that the stored labels flag."""
+    nodes, sample_size = current_anomaly_model(spark, root)
+    cleaned = load(spark, root, "energy_cleaned").select(
+        "device_id", F.to_date(event_time(F.col("timestamp_utc"))).alias("day"), F.col("is_anomaly").alias("label"), *anomaly.FEATURES)
+    scored = anomaly.score_anomalies(spark, cleaned.where("device_id IS NOT NULL AND day IS NOT NULL"), nodes, sample_size or anomaly.SAMPLE)
+    counts = scored.groupBy("device_id", "day").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if("is_anomaly").alias("flagged"), F.count("label").alias("labelled"),
+        F.count_if("label").alias("label_anomalies"), F.count_if(F.col("is_anomaly") & F.col("label")).alias("both"))
+    return counts.select("device_id", "day", "readings", "flagged", (F.col("flagged") / F.col("readings")).alias("flagged_share"), "labelled",
+                         "label_anomalies", F.try_divide("label_anomalies", "labelled").alias("label_share"), "both")
+
+
 # Forecaster ----------------------------------------------------------------
 
 def train_forecaster(spark: SparkSession, root: str) -> DataFrame:
