@@ -12,6 +12,7 @@ from wattline.jobs import fleet, ingest, streams
 from wattline.jobs.common import CERTIFICATE_KEY
 from wattline.operators import activity, quota
 from wattline.plans import samples as sample_plan
+from wattline.streaming.late import LateSamples
 
 SOURCE = sf_dir("sf0.01")
 
@@ -87,7 +88,45 @@ def test_stream_deadband_equals_batch(spark, folder):
     gated = activity.gate_on_activity(est)
     want = {tuple(r) for r in activity.deadband_filter(gated).select("id", "device_id", "ts").collect()}
     assert got == want
-    assert streams.stream_late_samples(spark, out).count() == 0
+    assert LateSamples(spark, out).late().count() == 0
+
+
+def test_samples_logged_twice_in_different_batches_are_not_late(spark, folder):
+    table = pq.read_table(f"{SOURCE}/hw_samples.parquet").slice(0, 400).sort_by([("ts", "ascending"), ("id", "ascending")])
+    os.makedirs(f"{folder}/hw_samples.parquet")
+    for k, part in enumerate((table.slice(0, 200), table.slice(150))):
+        pq.write_table(part, f"{folder}/hw_samples.parquet/part-{k}.parquet")
+        time.sleep(0.02)
+    out = os.path.join(folder, "out")
+    streams.stream_deadband(spark, folder, out=out, files_per_trigger=1)
+    assert LateSamples(spark, out).late().count() == 0
+
+
+def late_by_replay(uploads):
+    """id -> (device, ts, position) of the samples that a device's newer one had overtaken."""
+    seen, position, late = set(), {}, {}
+    for u in sorted(uploads, key=lambda u: (u["received_at"], u["upload_id"])):
+        if u["id"] not in seen:
+            seen.add(u["id"])
+            here, ahead = (u["ts"], u["id"]), position.get(u["device_id"])
+            if ahead and here < ahead:
+                late[u["id"]] = (u["device_id"], u["ts"], *ahead)
+            position[u["device_id"]] = max(here, ahead or here)
+    return late
+
+
+def test_late_samples_equal_a_replay_across_batches_and_a_restart(spark, folder):
+    rest = split_table(folder, "sample_uploads", ["received_at", "upload_id"], 5, first=2)
+    want = late_by_replay(pq.read_table(f"{SOURCE}/sample_uploads.parquet", columns=["upload_id", "received_at", "id", "ts", "device_id"]).to_pylist())
+    found = []
+    for out, files in ((os.path.join(folder, "parts"), 1), (os.path.join(folder, "whole"), None)):
+        if files:
+            streams.stream_late_samples(spark, folder, out=out, files_per_trigger=files)
+            rest()
+        found.append(streams.stream_late_samples(spark, folder, out=out, files_per_trigger=files).collect())
+    for rows in found:
+        utc = lambda t: t.replace(tzinfo=None)
+        assert {r.id: tuple(r)[1:] for r in rows} == {i: (d, utc(t), utc(p), k) for i, (d, t, p, k) in want.items()} and len(rows) == len(want) > 0
 
 
 def test_stream_ingest_equals_batch_and_stores_once(spark, folder):

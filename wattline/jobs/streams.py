@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from wattline.jobs.common import CERTIFICATE_KEY, load
 from wattline.plans.ingest import IngestTables
 from wattline.session import checkpoint_root, scratch_path
-from wattline.sources.streams import stream_table
+from wattline.sources.store import read_batches
+from wattline.sources.streams import is_directory, stream_table
 from wattline.streaming.common import run_to_end, start
 from wattline.streaming.deadband import deadband_stream
 from wattline.streaming.drift import drift_stream
 from wattline.streaming.forecast import ForecastService, forecast_stream
 from wattline.streaming.ingest import ingest_stream
-from wattline.streaming.quota import quota_stream
+from wattline.streaming.late import LateSamples
+from wattline.streaming.quota import DailyQuota
 
 # First and last minute that the forecast service forecasts from (UTC).
 SERVICE_START = "2026-02-02 00:01:00"
@@ -50,11 +52,9 @@ def stream_quota(spark: SparkSession, root: str, out: str | None = None,
                  files_per_trigger: int | None = None) -> DataFrame:
     """Daily kWh quota per user maintained as readings arrive."""
     base = _out(spark, "stream-quota", out)
-    q = start(quota_stream(stream_table(spark, root, "energy_raw", files_per_trigger)), f"{base}/_checkpoint",
-              sink=f"{base}/rows")
-    run_to_end(q)
-    return spark.read.parquet(f"{base}/rows").select("id", "user_id", "local_date", "daily_usage_kwh",
-                                                     "daily_remaining_kwh", "daily_percentage", "alert_level")
+    quota = DailyQuota(spark, base)
+    run_to_end(start(stream_table(spark, root, "energy_raw", files_per_trigger), f"{base}/_checkpoint", batch_writer=quota.add))
+    return quota.rows()
 
 
 def stream_fingerprint_drift(spark: SparkSession, root: str, out: str | None = None,
@@ -67,19 +67,29 @@ def stream_fingerprint_drift(spark: SparkSession, root: str, out: str | None = N
     return spark.read.parquet(f"{base}/rows")
 
 
+def _sort_out_and_fold(spark: SparkSession, root: str, name: str, base: str, files_per_trigger: int | None,
+                       arrival: tuple[str, str]) -> LateSamples:
+    """Keep late samples of the stream ``name`` apart and pass the others through the gate and the deadband."""
+    samples = LateSamples(spark, base, arrival)
+    run_to_end(start(stream_table(spark, root, name, files_per_trigger), f"{base}/_checkpoint", batch_writer=samples.add))
+    if is_directory(spark, f"{base}/in_order.parquet"):
+        run_to_end(start(deadband_stream(stream_table(spark, base, "in_order")), f"{base}/_deadband", sink=f"{base}/kept"))
+    return samples
+
+
 def stream_deadband(spark: SparkSession, root: str, out: str | None = None,
                     files_per_trigger: int | None = None) -> DataFrame:
-    """Samples kept by the schedule gate and the deadband, from a stream of hardware samples."""
+    """Samples kept by the schedule gate and the deadband, from a stream of hardware samples in their own order."""
     base = _out(spark, "stream-deadband", out)
-    q = start(deadband_stream(stream_table(spark, root, "hw_samples", files_per_trigger)), f"{base}/_checkpoint",
-              sink=f"{base}/rows")
-    run_to_end(q)
-    return spark.read.parquet(f"{base}/rows").where(F.col("kind") == "kept").select("id", "device_id", "ts")
+    _sort_out_and_fold(spark, root, "hw_samples", base, files_per_trigger, ("ts", "id"))
+    return read_batches(spark, f"{base}/kept", "id long, device_id string, ts timestamp")
 
 
-def stream_late_samples(spark: SparkSession, base: str) -> DataFrame:
-    """Samples that arrived after a newer sample of their device had been processed."""
-    return spark.read.parquet(f"{base}/rows").where(F.col("kind") == "late").select("id", "device_id", "ts")
+def stream_late_samples(spark: SparkSession, root: str, out: str | None = None,
+                        files_per_trigger: int | None = None) -> DataFrame:
+    """Samples that arrived behind a newer one of their device, which the deadband therefore never sees."""
+    base = _out(spark, "stream-late", out)
+    return _sort_out_and_fold(spark, root, "sample_uploads", base, files_per_trigger, ("received_at", "upload_id")).late()
 
 
 def _run_forecasts(spark: SparkSession, root: str, out: str | None, files_per_trigger: int | None, start_empty: bool) -> DataFrame:

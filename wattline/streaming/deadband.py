@@ -2,8 +2,8 @@
 
 State per device: whether input activity was seen since the last
 off-schedule sample, the last kept values, and the last processed
-``(ts, id)``.  A sample older than that is not folded in; it is emitted as
-``late`` so it can be written to a late-row output.
+``(ts, id)``.  Samples that are not newer have been sorted out before (see
+``late``); one that comes here again is left out.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from wattline.functions.times import DEFAULT_ZONE
 from wattline.operators.activity import DEADBAND_THRESHOLD
 from wattline.operators.power import estimate_cpu_power, estimate_gpu_power, memory_mb
 
-OUT_SCHEMA = "id long, device_id string, ts timestamp, kind string"
+OUT_SCHEMA = "id long, device_id string, ts timestamp"
 STATE_SCHEMA = ("seen boolean, has_base boolean, cpu double, gpu double, mem double, "
                 "last_ts timestamp, last_id long")
 
@@ -38,15 +38,13 @@ def _fold(threshold: float):
             last = (pd.Timestamp(last_ts), int(last_id)) if last_ts is not None else None
         else:
             seen, has_base, base, last = False, False, None, None
-        out_id, out_ts, kinds = [], [], []
+        out_id, out_ts = [], []
         values = pdf[["cpu_power_watt", "gpu_power_watt", "memory_used_mb"]].to_numpy(dtype=np.float64,
                                                                                        na_value=np.nan)
         for i, (rid, ts, sched, active) in enumerate(zip(pdf["id"], pdf["ts"], pdf["in_schedule"],
                                                         pdf["user_active"])):
             here = (pd.Timestamp(ts), int(rid))
             if last is not None and here <= last:
-                if here < last:
-                    out_id.append(rid), out_ts.append(ts), kinds.append("late")
                 continue
             last = here
             active = bool(active) if active is not None and not pd.isna(active) else False
@@ -58,18 +56,18 @@ def _fold(threshold: float):
                 continue
             if not has_base or np.any(np.abs(values[i] - base) > threshold):
                 base, has_base = values[i], True
-                out_id.append(rid), out_ts.append(ts), kinds.append("kept")
+                out_id.append(rid), out_ts.append(ts)
         if last is not None:
             b = base if has_base else np.array([np.nan] * 3)
             state.update((bool(seen), bool(has_base), float(b[0]), float(b[1]), float(b[2]),
                           last[0].to_pydatetime(), int(last[1])))
         if out_id:
-            yield pd.DataFrame({"id": out_id, "device_id": key[0], "ts": out_ts, "kind": kinds})
+            yield pd.DataFrame({"id": out_id, "device_id": key[0], "ts": out_ts})
     return fold
 
 
 def deadband_stream(samples: DataFrame, zone: str = DEFAULT_ZONE, threshold: float = DEADBAND_THRESHOLD) -> DataFrame:
-    """Kept samples (``kind = 'kept'``) and samples that arrived out of order (``'late'``)."""
+    """Samples that pass the schedule gate and moved enough from the device's last kept one."""
     df = memory_mb(estimate_gpu_power(estimate_cpu_power(samples)))
     df = df.withColumn("in_schedule", in_schedule(F.col("ts"), zone)).select(
         "id", "device_id", "ts", "in_schedule", "user_active", "cpu_power_watt", "gpu_power_watt", "memory_used_mb")
