@@ -2,6 +2,7 @@
 
 import os
 import random
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,11 +21,14 @@ def test_ids_equal_the_tokenizers_library(spark):
     texts = ["".join(rng.choice(letters) for _ in range(rng.randint(0, 80))) for _ in range(500)]
     texts += [None, "", "<|endoftext|>", " <|endoftext|> it's", "a" * 5_000, " " * 3_000, "the cat " * 3_000]
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, __from string")
-    rows = bpe.decode_ids(bpe.encode_texts(docs.drop("__from"), vocabulary), vocabulary).collect()
-    assert len(rows) == len(texts)
+    rows = bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary).collect()
+    digests = {r.doc_id: tuple(r)[3:] for r in bpe.digest_tokens(docs.withColumn("n_tokens", F.lit("old")), vocabulary).collect()}
+    assert len(rows) == len(digests) == len(texts)
     for row in rows:
         ids = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
         assert row.ids == ids and row.decoded == library.decode(ids, skip_special_tokens=False)
+        assert digests[row.doc_id] == (len(ids), *(sha256(t.encode()).hexdigest() for t in (",".join(map(str, ids)), row.decoded)))
+    assert bpe.digest_tokens(docs.limit(0), vocabulary).collect() == []
 
 
 def test_ids_that_are_no_text_decode_with_replacement(spark):

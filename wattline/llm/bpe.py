@@ -13,6 +13,8 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from hashlib import sha256
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -22,6 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattline.llm.joined_bytes import joined_runs
 from wattline.llm.recent import Recent
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -76,6 +79,7 @@ class Encoder:
         self.find_words = regex.compile(PATTERN).findall
         self.find_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.token_bytes = pa.array(self.tokens, pa.binary())
+        self.written = pa.array([f"{token},".encode() for token in range(len(self.tokens))], pa.binary())
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether BPE leaves ``left`` and ``right`` side by side when it encodes their joined bytes.
@@ -211,10 +215,10 @@ def _add_column(df: DataFrame, source: str, name: str, kind: str, convert) -> Da
             step = 500
             for at in range(0, batch.num_rows, step):
                 part = batch.slice(at, step)
-                found = convert(part.column("__from"))
+                found = convert(part.column(part.num_columns - 1))
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], found], names=[*part.schema.names[:-1], name])
 
-    return kept.select("*", df[source].alias("__from")).mapInArrow(run, schema)
+    return kept.select("*", df[source]).mapInArrow(run, schema)
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
@@ -243,3 +247,38 @@ def decode_ids(df: DataFrame, vocabulary: str, ids_col: str = "ids", text_col: s
         return _encoder(shared.value).decode(ids)
 
     return _add_column(df, ids_col, text_col, "string", convert)
+
+
+def digest_tokens(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
+    """Add n_tokens, ids_sha256 and decoded_sha256: digests of the ids, joined by commas, and of the text they decode to.
+
+    One pass encodes and decodes, so that the ids need not leave the worker.
+    Null and empty texts have no tokens; columns of these names are replaced;
+    the others, and repeated rows, stay.
+    """
+    names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    kept = docs.drop(*names)
+    schema = kept.select("*", F.lit(0).cast("long").alias(names[0]), *[F.lit("").alias(name) for name in names[1:]]).schema
+
+    def valid(text: bytes) -> bytes:
+        try:
+            text.decode()
+            return text
+        except UnicodeDecodeError:  # ids that no text encodes to
+            return text.decode("utf-8", "replace").encode()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(shared.value)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                ids = [encoder.encode(text) if text else [] for text in part.column(part.num_columns - 1).to_pylist()]
+                counts = np.fromiter(map(len, ids), np.int64, len(ids))
+                codes = np.fromiter(chain.from_iterable(ids), np.int32, counts.sum())
+                written = [sha256(text[:-1]).hexdigest() for text in joined_runs(encoder.written, codes, counts)]
+                decoded = [sha256(valid(text)).hexdigest() for text in joined_runs(encoder.token_bytes, codes, counts)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(counts), pa.array(written, pa.string()),
+                                                  pa.array(decoded, pa.string())], names=schema.names)
+
+    return kept.select("*", docs[text_col]).mapInArrow(run, schema)

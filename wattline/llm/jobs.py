@@ -39,12 +39,8 @@ def longer_first(docs: DataFrame):
 
 def tokenize_documents(spark: SparkSession, root: str, vocabulary_path: str | None = None) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text they decode to."""
-    vocabulary = bpe.read_vocabulary(vocabulary_path)
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    encoded = bpe.encode_texts(docs, vocabulary).drop("text")
-    return bpe.decode_ids(encoded, vocabulary).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.digest_tokens(docs, bpe.read_vocabulary(vocabulary_path)).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
