@@ -5,9 +5,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wattline.llm import exact_dedup, jaccard_join, repeated_text
+from wattline.llm.shingles import shingle_sets
 
 SCHEMA = "doc_id long, text string, source string, largest_id string, token int"
 
@@ -84,6 +86,24 @@ def test_near_copies(corpus):
     assert kept.columns == docs.columns and kept.count() == len(set(component.values()))
 
 
+def test_very_long_words_are_one_word():
+    long = "a" * 2_500_000
+    texts = pa.array([long, f"{long} b c d e {long} f", f"b {long}", "b", long.upper(), long[:-1]])
+    sets = list(shingle_sets(texts, 5))
+    assert [len(s) for s in sets] == [1, 3, 1, 1, 1, 1]
+    assert sets[0] == sets[4] and len({int(s[0]) for s in (sets[0], *sets[2:4], sets[5])}) == 4
+
+
+def test_passages_alone_bring_no_set_to_a_group(spark):
+    """Made-up sets of 320 tokens that share 10 of their first 100: too few for similar sets."""
+    entries = spark.createDataFrame([(t if t < 10 else 1_000 * k + t, k) for k in range(50) for t in range(100)], "token long, set_key long")
+    home = spark.createDataFrame([(k, 320, 20, k // 2) for k in range(50)], "set_key long, n long, size_class long, home long")
+    assert jaccard_join.find_visits(entries, home, 75).count() == 0
+    similar = entries.union(entries.where("set_key = 7 AND token >= 10").selectExpr("token", "12L"))
+    found = {(r.set_key, r.group, r.at_home) for r in jaccard_join.find_visits(similar, home, 75).collect()}
+    assert found == {(7, 6, False), (12, 6, True), (13, 6, True)}
+
+
 def test_small_groups_lose_no_link(corpus, monkeypatch):
     _, docs = corpus
     want = sorted(jaccard_join.near_duplicates(docs).collect())

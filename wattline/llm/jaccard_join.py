@@ -1,14 +1,16 @@
 """Joining documents whose word shingles overlap, through a token-group matrix.
 
 Similar documents are put into groups.  The matrix says which groups contain a
-token; a document meets only groups that share one of its rarest tokens, which
-any partner must, and opens a group only if the union of the group's tokens
-covers enough of its own.  Documents are compared exactly inside opened groups.
+token.  Of the rarest tokens of two similar documents a certain number must be
+the same, so a document meets only groups whose union holds that many of its
+own, and opens a group only if the union of all its tokens covers enough.
+Documents are compared exactly inside opened groups.
 
 Steps, all spread by hash: count tokens in a table of fixed size, which puts
 rare tokens first; send each distinct token set's first tokens to the task
-that owns them; build the matrix from tokens that several sets share; send the
-full sets of those documents to the groups they may match.  Documents with the
+that owns them; build the matrix from tokens that several sets share; count what
+each set and group have in common there; send the full sets of those documents
+to the groups they may match.  Documents with the
 same set are one entry throughout, so copies never meet each other.
 """
 
@@ -41,8 +43,13 @@ def _needed(n: np.ndarray | int, percent: int):
     return -(-n * percent // 100)
 
 
-def count_tokens(docs: DataFrame, width: int) -> np.ndarray:
-    """How many documents hold tokens of each counter, over the whole corpus."""
+def _least_common(n: int, percent: int) -> int:
+    """How many of their first tokens two linked sets share, if the smaller has ``n`` tokens."""
+    return min(n // 16 + 1, _needed(n, percent))
+
+
+def token_levels(docs: DataFrame, width: int) -> np.ndarray:
+    """How common the tokens of each counter are over the whole corpus, on a logarithmic scale of one byte."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
         waiting, held = [], 0
@@ -70,13 +77,19 @@ def count_tokens(docs: DataFrame, width: int) -> np.ndarray:
         total = sum(np.frombuffer(c, dtype=np.int64) for c in rows["counts"])
         return pd.DataFrame({"block": [rows["block"].iloc[0]], "counts": [total.tobytes()]})
 
+    def level(rows: pd.DataFrame) -> pd.DataFrame:
+        total = np.frombuffer(add(rows)["counts"].iloc[0], dtype=np.int64)
+        levels = np.minimum(np.log2(total + 1.0) * 8, 255).astype(np.uint8)
+        return pd.DataFrame({"block": [rows["block"].iloc[0]], "counts": [levels.tobytes()]})
+
     schema = "block int, counts binary"
     rows = (docs.mapInArrow(count, schema).withColumn("wave", F.floor(F.spark_partition_id() / 1_000))
-            .groupBy("block", "wave").applyInPandas(add, schema).groupBy("block").applyInPandas(add, schema)
-            .collect())  # COUNTER_BLOCKS rows, 32 MB in all
-    blocks = {r["block"]: np.frombuffer(r["counts"], dtype=np.int64) for r in rows}
-    size = (1 << COUNTER_BITS) // COUNTER_BLOCKS
-    return np.concatenate([blocks.get(k, np.zeros(size, dtype=np.int64)) for k in range(COUNTER_BLOCKS)])
+            .groupBy("block", "wave").applyInPandas(add, schema).groupBy("block").applyInPandas(level, schema)
+            .collect())  # COUNTER_BLOCKS rows, 4 MB in all
+    levels = np.zeros((COUNTER_BLOCKS, (1 << COUNTER_BITS) // COUNTER_BLOCKS), dtype=np.uint8)
+    for r in rows:
+        levels[r["block"]] = np.frombuffer(r["counts"], dtype=np.uint8)
+    return levels.ravel()
 
 
 def _set_key(tokens: np.ndarray) -> int:
@@ -98,10 +111,9 @@ def name_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, set_key long")
 
 
-def shared_tokens(docs: DataFrame, width: int, percent: int, counts: np.ndarray, parts: int) -> DataFrame:
-    """token, set_key and number of sets wherever a token is among the first of several different sets."""
-    levels = docs.sparkSession.sparkContext.broadcast(  # fixed size: one byte per counter
-        np.minimum(np.log2(counts + 1.0) * 8, 255).astype(np.uint8))
+def shared_tokens(docs: DataFrame, width: int, percent: int, parts: int) -> DataFrame:
+    """token, set_key and number of sets wherever a token is among the first of several different sets; stored."""
+    levels = docs.sparkSession.sparkContext.broadcast(token_levels(docs, width))  # fixed size: one byte per counter
 
     def first_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level = levels.value.astype(np.uint64)
@@ -112,7 +124,7 @@ def shared_tokens(docs: DataFrame, width: int, percent: int, counts: np.ndarray,
                 if key is None or key in seen:
                     continue
                 seen.add(key)
-                n = len(found) - _needed(len(found), percent) + 1
+                n = len(found) - _needed(len(found), percent) + _least_common(len(found), percent)
                 order = level[found >> np.uint64(64 - COUNTER_BITS)] << np.uint64(56) | found >> np.uint64(8)
                 tokens.append(found[np.argpartition(order, n - 1)[:n]] if n < len(found) else found)
                 keys.append(np.full(len(tokens[-1]), key, dtype=np.int64))
@@ -143,8 +155,33 @@ def shared_tokens(docs: DataFrame, width: int, percent: int, counts: np.ndarray,
         _, run, sets = np.unique(token, return_inverse=True, return_counts=True)
         return pd.DataFrame({"token": token[shared], "set_key": key[shared], "sets": sets[run][shared]})
 
-    return (docs.mapInArrow(first_tokens, "part int, tokens binary, keys binary").groupBy("part")
-            .applyInPandas(keep_shared, "token long, set_key long, sets long"))
+    found = materialize(docs.mapInArrow(first_tokens, "part int, tokens binary, keys binary").groupBy("part")
+                        .applyInPandas(keep_shared, "token long, set_key long, sets long"))
+    levels.destroy()
+    return found
+
+
+def find_visits(entries: DataFrame, home: DataFrame, percent: int) -> DataFrame:
+    """set_key, group and at_home of the sets that each group has to compare.
+
+    ``entries`` has token and set_key, ``home`` set_key, n (tokens), size_class
+    and home.  Of two sets that link, one visits the home of the other unless
+    they share it.  Either way they have so many of their first tokens in
+    common.  A set at home goes along if a visitor comes or others at home have
+    enough in common with it.
+    """
+    placed = entries.join(home, "set_key")
+    matrix = placed.groupBy("token", F.col("home").alias("group"), F.col("size_class").alias("group_class")).agg(F.count(F.lit(1)).alias("holders"))
+    met = placed.join(matrix, "token").where((F.abs(F.col("size_class") - F.col("group_class")) <= 1) & (F.col("group") >= F.col("home")))
+    own = (F.col("group") == F.col("home")) & (F.col("size_class") == F.col("group_class"))
+    smaller = F.least("n", F.floor(F.pow(F.lit(100 / percent), "group_class") * (1 - 1e-9)))  # no set of that class has fewer tokens
+    near = (met.groupBy("set_key", "group", "group_class").agg(F.count_if(F.col("holders") > own.cast("int")).alias("common"), F.first("n").alias("n"),
+                                                               F.first("home").alias("home"))
+            .where(F.col("common") >= F.least(F.floor(smaller / 16) + 1, F.ceil(smaller * percent / 100))))
+    near = materialize(near.select("set_key", "group", (F.col("group") == F.col("home")).alias("at_home")).distinct())
+    visited = near.where("NOT at_home").select("group").distinct()
+    hosts = home.select("set_key", F.col("home").alias("group"), F.lit(True).alias("at_home")).join(visited, "group", "left_semi")
+    return near.unionByName(hosts).distinct()
 
 
 def link_sets(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -206,21 +243,18 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     named = materialize(name_sets(texts, width))
-    entries = materialize(shared_tokens(texts, width, percent, count_tokens(texts, width), parts))
+    entries = shared_tokens(texts, width, percent, parts)
     nodes = (named.where("set_key is not null").groupBy("set_key")
              .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n")))
     # similar sets mostly agree in the token that most others share; linked sets are at most one size class apart
     size_class = F.floor(F.log("n") / math.log(100 / percent))
     kinds = entries.groupBy("set_key").agg(F.max(F.struct("sets", "token")).getField("token").alias("kind"))
     sizes = kinds.groupBy("kind").agg(F.count(F.lit(1)).alias("sets"))
-    home = kinds.join(sizes, "kind").join(nodes, "set_key").select("set_key", size_class.alias("size_class"), F.xxhash64(
+    home = kinds.join(sizes, "kind").join(nodes, "set_key").select("set_key", "n", size_class.alias("size_class"), F.xxhash64(
         "kind", F.pmod(F.xxhash64("set_key"), F.ceil(F.col("sets") / GROUP_SETS))).alias("home"))
-    placed = entries.join(home, "set_key")
-    matrix = placed.select("token", F.col("home").alias("group"), F.col("size_class").alias("group_class")).distinct()
-    visits = materialize(placed.join(matrix, "token").where(F.abs(F.col("size_class") - F.col("group_class")) <= 1)
-                         .select("set_key", "group", (F.col("group") == F.col("home")).alias("at_home")).distinct())
-    visits = deal_visits(visits)
-    asked = nodes.join(visits, "set_key", "left_semi").where("node is not null")
+    visits = deal_visits(find_visits(entries, materialize(home), percent))
+    targets = visits.groupBy("set_key").agg(F.collect_list(F.struct("group", "block", "at_home")).alias("targets"))
+    asked = nodes.where("node is not null").join(targets, "set_key").select("node", "targets")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=1)
@@ -233,11 +267,12 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
         for batch in batches:
             read = pa.array([reader.decompress(t) for t in batch["packed"].to_pylist()], pa.binary()).cast(pa.string())
             sets = [s.view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES].tobytes() for s in shingle_sets(read, width)]
-            yield pa.RecordBatch.from_arrays([batch["set_key"], batch["node"], pa.array(sets, pa.binary())],
-                                             names=["set_key", "node", "tokens"])
+            yield pa.RecordBatch.from_arrays([batch["node"], batch["targets"], pa.array(sets, pa.binary())],
+                                             names=["node", "targets", "tokens"])
 
     contents = (texts.mapInArrow(compress, "doc_id long, packed binary").join(asked, F.col("doc_id") == F.col("node"))
-                .select("set_key", "node", "packed").mapInArrow(read_sets, "set_key long, node long, tokens binary"))
+                .select("node", "targets", "packed")
+                .mapInArrow(read_sets, "node long, targets array<struct<group:long,block:long,at_home:boolean>>, tokens binary"))
 
     def tokens_of(packed: bytes) -> np.ndarray:
         tokens = np.zeros((len(packed) // TOKEN_BYTES, 8), dtype=np.uint8)
@@ -257,7 +292,8 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
                 edges = link_sets(rows["node"].to_numpy()[chosen], [sets[k] for k in chosen], percent)
         return pd.DataFrame(edges, columns=["a", "b"]).astype("int64")
 
-    edges = visits.join(contents, "set_key").groupBy("group", "block").applyInPandas(open_group, "a long, b long")
+    edges = (contents.select("node", "tokens", F.explode("targets").alias("target")).select("node", "tokens", "target.*")
+             .groupBy("group", "block").applyInPandas(open_group, "a long, b long"))
     reached = smallest_reachable(edges)
     classes = nodes.join(reached, nodes["node"] == reached["node"], "left").select(
         "set_key", F.coalesce("component", nodes["node"]).alias("component_id"))

@@ -79,6 +79,15 @@ def _hash_piece(raw: np.ndarray, first_of_text: np.ndarray) -> tuple[np.ndarray,
     return starts, mix((total[ends] - total[starts]) * _INVERSES[starts])
 
 
+def _hash_long_word(raw: np.ndarray) -> np.ndarray:
+    """The hash of one word of any length."""
+    total = np.zeros(1, dtype=np.uint64)
+    for at in range(0, len(raw), PIECE_BYTES):
+        part = raw[at:at + PIECE_BYTES]
+        total += np.sum(_BYTE_VALUES[part] * _POWERS[:len(part)], keepdims=True) * np.uint64(pow(_BASE, at, 2**64))
+    return mix(total)
+
+
 def word_hashes(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and the n + 1 bounds of each text's words among them."""
     hashes, counts = [], np.zeros(len(bounds), dtype=np.int64)
@@ -89,8 +98,14 @@ def word_hashes(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
             spaces = np.flatnonzero(_IS_SPACE[raw[at:stop]])
             inner = bounds[(bounds > at) & (bounds <= stop)]
             cut = max(at + spaces[-1] + 1 if len(spaces) else 0, inner[-1] if len(inner) else 0)
-            if not cut:  # one word longer than a piece: hash it by parts
-                cut = stop
+            if not cut:  # one word longer than a piece
+                text_end = int(bounds[np.searchsorted(bounds, at, side="right")])
+                spaces = np.flatnonzero(_IS_SPACE[raw[at:text_end]])
+                stop = at + int(spaces[0]) if len(spaces) else text_end
+                hashes.append(_hash_long_word(raw[at:stop]))
+                counts[np.searchsorted(bounds, at, side="right")] += 1
+                at = stop
+                continue
             stop = int(cut)
         firsts = bounds[np.searchsorted(bounds, at):np.searchsorted(bounds, stop)] - at
         starts, found = _hash_piece(raw[at:stop], firsts)
