@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.jobs.common import CERTIFICATE_KEY, load
-from wattline.plans.ingest import IngestTables
+from wattline.plans.ingest import OUTCOME_COLUMNS, OUTCOME_SCHEMA, IngestTables
 from wattline.session import checkpoint_root, scratch_path
 from wattline.sources.store import read_batches
 from wattline.sources.streams import is_directory, stream_table
@@ -43,9 +43,9 @@ def stream_ingest(spark: SparkSession, root: str, out: str | None = None,
     forest, sample_size = current_anomaly_model(spark, root)
     posts = stream_table(spark, root, "reading_posts", files_per_trigger)
     q = ingest_stream(spark, posts, load(spark, root, "authorized_devices"), CERTIFICATE_KEY, IngestTables(base),
-                      f"{base}/outcomes", f"{base}/_checkpoint", forest, sample_size or 256)
+                      f"{base}/_checkpoint", forest, sample_size or 256)
     run_to_end(q)
-    return spark.read.parquet(f"{base}/outcomes").select("post_id", "status", "auth_method", "identity", "errors")
+    return read_batches(spark, f"{base}/outcomes", OUTCOME_SCHEMA).select(*OUTCOME_COLUMNS)
 
 
 def stream_quota(spark: SparkSession, root: str, out: str | None = None,

@@ -1,10 +1,9 @@
 """Continuous ingest of requests.
 
-Requests are de-duplicated by ``post_id`` across the whole stream (the seen
-ids live in the state store, so a request arriving again in a later
-micro-batch is not processed twice).  Each micro-batch runs the batch ingest
-chain with the micro-batch id as its batch id: a replay after a restart
-overwrites that batch's partitions, so nothing is stored twice.
+Each micro-batch runs the batch ingest chain with the micro-batch id as its
+batch id: a replay after a restart overwrites that batch's partitions, so
+nothing is stored twice.  Requests that arrive again in a later micro-batch are
+recognised in the table of outcomes, so the stream keeps no state for them.
 """
 
 from __future__ import annotations
@@ -18,12 +17,11 @@ from wattline.streaming.common import start
 
 
 def ingest_stream(spark: SparkSession, posts: DataFrame, registry: DataFrame, secret: str, tables: IngestTables,
-                  outcomes_path: str, checkpoint: str, forest=None, sample_size: int = 256,
+                  checkpoint: str, forest=None, sample_size: int = 256,
                   trigger: dict | None = None) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        outcomes, touched = ingest_batch(spark, batch, registry, secret, tables, str(batch_id), forest, sample_size)
-        append_batch(outcomes, outcomes_path, str(batch_id))
+        _, touched = ingest_batch(spark, batch, registry, secret, tables, str(batch_id), forest, sample_size)
         seen = touched.where("last_seen IS NOT NULL").select("mac_address", "last_seen")
         append_batch(seen, f"{tables.root}/last_seen", str(batch_id))
 
-    return start(posts.dropDuplicates(["post_id"]), checkpoint, batch_writer=write, trigger=trigger)
+    return start(posts, checkpoint, batch_writer=write, trigger=trigger)
