@@ -119,9 +119,9 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
              ("c", 1, "b", "find", '{"q": "$a"}'), ("c", 1, "d", "find", '{"q": "$b", "z": 1, "n": "two"}'), ("c", 2, "e", "find", "[1]"),
              ("c", 2, "f", "find", '{"q": "$g"}'), ("c", 2, "g", "find", '{"q": "$f"}'), ("c", 3, "h", "other", "{}"),
              ("c", 3, "i", "find", None), (None, 1, "a", "find", "{}")]
-    results = [("c", "a", "r1"), ("c", "a", "r1"), ("c", "b", None), ("c", "zz", "lost"), ("x", "a", "elsewhere")]
+    results = [("c", 1, "a", "r1"), ("c", 1, "a", "r1"), ("c", 2, "b", None), ("c", 2, "zz", "lost"), ("x", 1, "a", "elsewhere")]
     calls = spark.createDataFrame(calls, "conv_id string, turn int, call_id string, tool string, arguments string")
-    results = spark.createDataFrame(results, "conv_id string, call_id string, content string")
+    results = spark.createDataFrame(results, "conv_id string, turn int, call_id string, content string")
     tools = spark.createDataFrame([("find", [("q", "string", True), ("n", "integer", False)])],
                                   "tool string, parameters array<struct<name:string,type:string,required:boolean>>")
     rows = {(r.conv_id, r.call_id): r for r in tool_chats.format_tool_calls(calls, results, tools).collect()}
@@ -134,6 +134,23 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
     assert tool_chats.format_tool_calls(calls.limit(0), results.limit(0), tools).count() == 0
 
 
+def test_calls_that_share_an_id_or_have_none(spark):
+    """Made-up chat that starts again at the same id; each turn's results belong to its own calls."""
+    calls = [(1, 1, "call_1", "say", '{"q":"one"}'), (1, 3, "call_1", "say", '{"q":"two"}'), (1, 3, "call_2", "say", '{"q":"$call_1"}'),
+             (1, 5, "call_1", "say", '{"q":"x"}'), (1, 5, "call_1", "say", '{"q":"y"}'), (1, 5, None, "say", '{"q":"$call_2"}'),
+             (1, 7, "call_1", "say", '{"q":"open"}'), (None, 1, "call_1", "say", "{}")]
+    results = [(1, 2, "call_1", "1"), (1, 4, "call_1", "2"), (1, 4, "call_2", "3"), (1, 6, "call_1", "4"), (1, 6, "call_1", "5"),
+               (1, 0, "call_1", "early"), (1, 6, None, "whose"), (None, None, "call_1", "6")]
+    tools = spark.createDataFrame([("say", [("q", "string", False)])], "tool string, parameters array<struct<name:string,type:string,required:boolean>>")
+    rows = tool_chats.format_tool_calls(spark.createDataFrame(calls, "conv_id long, turn int, call_id string, tool string, arguments string"),
+                                        spark.createDataFrame(results, "conv_id long, turn int, call_id string, content string"), tools).collect()
+    found = sorted(((r.conv_id, r.turn, r.call_id, r.step, r.status, json.loads(r.line).get("result")) for r in rows), key=str)
+    assert found == sorted([
+        (1, 1, "call_1", 0, "ok", "1"), (1, 3, "call_1", 0, "ok", "2"), (1, 3, "call_2", 1, "ok", "3"), (1, 5, "call_1", 0, "ok", "4"),
+        (1, 5, "call_1", 0, "ok", "5"), (1, 5, None, 2, "no result", None), (1, 7, "call_1", 0, "no result", None), (None, 1, "call_1", 0, "ok", "6"),
+        (1, 0, "call_1", None, "no call", "early"), (1, 6, None, None, "no call", "whose")], key=str)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(10, 60)] + [(100, k) for k in range(101, 150)] + [(7, 7)]
     got = {r.node: r.component for r in smallest_reachable(spark.createDataFrame(edges, "a long, b long")).collect()}
