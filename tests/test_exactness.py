@@ -13,7 +13,7 @@ from wattline.jobs import fleet, streams
 from wattline.operators import forecaster
 from wattline.sources.backup import read_backup, write_backup
 from wattline.sources.readings import parse_bodies
-from wattline.sources.store import latest_snapshot, write_snapshot
+from wattline.sources.store import PartTable
 
 
 def test_only_one_json_object_is_a_body(spark):
@@ -62,12 +62,23 @@ def test_each_key_trains_by_itself(spark):
     assert np.array_equal(other["a"]["params"], both["a"]["params"])
 
 
-def test_newest_snapshot_is_read(spark):
-    base = os.path.join(tempfile.mkdtemp(prefix="snapshots-"), "t")
-    assert latest_snapshot(spark, base) is None
-    for k in (1, 2):
-        write_snapshot(spark.range(k), base)
-    assert latest_snapshot(spark, base).count() == 2
+def test_a_merge_rewrites_only_the_parts_it_touches(spark):
+    table = PartTable(spark, os.path.join(tempfile.mkdtemp(prefix="parts-"), "t"), "day string, id int, v string", F.col("day"))
+    rows = lambda *r: spark.createDataFrame(r, "day string, id int, v string")
+    assert not table.exists() and table.read().count() == 0
+    table.merge(rows(("a/1", 1, "x"), ("a/1", 2, "x"), ("b", 1, "x")), ["day", "id"], version=0)
+    before, earlier = table._folders(None), table.read()
+    table.merge(rows(("b", 1, "y"), ("c", 9, "y")), ["day", "id"], version=1)
+    after = table._folders(None)
+    assert after["a/1"] == before["a/1"] and after["b"] != before["b"] and set(after) == {"a/1", "b", "c"}
+    want = [("a/1", 1, "x"), ("a/1", 2, "x"), ("b", 1, "y"), ("c", 9, "y")]
+    assert sorted(map(tuple, table.read().collect())) == want
+    assert earlier.where("day = 'b'").first().v == "x"  # a reader of the version before is not disturbed
+    table.merge(rows(("b", 1, "z")), ["day", "id"], version=1)  # the same change again starts from version 0
+    assert sorted(map(tuple, table.read().collect())) == [*want[:2], ("b", 1, "z")]
+    table.merge(rows(), ["day", "id"])
+    assert table.read(["b"]).first().v == "z" and table.read(before=1).count() == 3
+
 
 
 def test_daily_peak_load(spark):

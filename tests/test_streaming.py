@@ -200,11 +200,8 @@ def test_forecast_service_sees_what_had_arrived(spark, folder):
 
 
 def test_forecast_service_skips_short_series(spark, folder):
-    import pyarrow.parquet as pq
-
     os.makedirs(f"{folder}/energy_cleaned.parquet")
     pq.write_table(pq.read_table(f"{SOURCE}/energy_cleaned.parquet").slice(0, 3), f"{folder}/energy_cleaned.parquet/part.parquet")
-    service, _ = _service(spark, folder, f"{folder}/out", 0, 10**9)
-    service.last = service.first + 5
+    service, _ = _service(spark, folder, f"{folder}/out", 29499840, 29499840 + 40_000)
     _feed(spark, service, folder, f"{folder}/out", None)
     assert service.table.read().count() == spark.read.parquet(f"{SOURCE}/forecasts.parquet").select("timestamp_to", "model_version").distinct().count()

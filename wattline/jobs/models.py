@@ -26,7 +26,6 @@ from wattline.plans import forecasting as plan
 from wattline.plans import training
 from wattline.session import checkpoint_root, scratch_path
 from wattline.sources.models import has_model, load_model, save_model, versions
-from wattline.sources.store import latest_snapshot, write_snapshot
 
 ANOMALY_KIND = "anomaly_forest"
 ANOMALY_META = "anomaly_forest_meta"
@@ -145,10 +144,10 @@ def _graded_single(readings: DataFrame, out: DataFrame, as_of) -> DataFrame:
 def _upsert(spark: SparkSession, root: str, rows: DataFrame, out: str | None) -> None:
     """Merge the forecasts made into the newest state of the forecast table; runs without enough data change nothing."""
     base = out or f"{checkpoint_root(spark)}/forecasts/{_root_tag(root)}"
-    stored = latest_snapshot(spark, base)
-    current = fc.current_forecasts(load(spark, root, "forecasts")) if stored is None else stored
-    merged = fc.upsert_forecasts(current, plan.as_forecast_rows(rows.where("status = 'ok'")))
-    write_snapshot(merged, base)
+    table = plan.forecast_table(spark, base)
+    if not table.exists():
+        table.replace(fc.current_forecasts(load(spark, root, "forecasts")).select(*fc.FORECAST_KEY, *fc.FORECAST_VALUES))
+    table.merge(plan.as_forecast_rows(rows.where("status = 'ok'")), fc.FORECAST_KEY)
 
 
 def _runs(spark: SparkSession, root: str, as_of: DataFrame, first, last, keys=(), out: str | None = None,

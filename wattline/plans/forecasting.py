@@ -23,6 +23,7 @@ from wattline.functions.times import floor_to_minutes, seconds_between
 from wattline.operators import forecaster as fcast
 from wattline.operators import forecasts as fc
 from wattline.operators.series import scan_power
+from wattline.sources.store import PartTable
 
 LOOKBACK_MIN = 720
 WINDOW = 72
@@ -30,6 +31,14 @@ STEP_MIN = 1
 OUTPUT_COLUMNS = ["timestamp_from", "timestamp_to", "horizon_steps", "model_version", "status", "points",
                   "predicted_power_w", "predicted_co2_kg", "last_reading_age_s", "load_level"]
 
+FORECASTS = ("timestamp_to timestamp, model_version string, timestamp_from timestamp, horizon_steps int, predicted_power_w double, "
+             "predicted_co2_kg double, recommended_strategy struct<load_level:string,summary:string,recommendations:array<string>>")
+
+
+def forecast_table(spark: SparkSession, base: str) -> PartTable:
+    """A lasting forecast table kept by day of ``timestamp_to``, so that one forecast rewrites one day."""
+    return PartTable(spark, base, FORECASTS, F.date_format("timestamp_to", "yyyy-MM-dd"))
+
 
 def run_times(as_of: DataFrame, step_min: int = STEP_MIN) -> DataFrame:
     """``timestamp_to = floor(as_of + step)`` and ``timestamp_from = timestamp_to - step`` per ``as_of``."""

@@ -24,19 +24,6 @@ def write_snapshot(df: DataFrame, base: str, name: str = "snapshot") -> DataFram
     return df.sparkSession.read.parquet(path)
 
 
-def latest_snapshot(spark: SparkSession, base: str, name: str = "snapshot") -> DataFrame | None:
-    """The newest complete snapshot under ``base``, or None."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    folder = hadoop.Path(base)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(folder):
-        return None
-    found = [s.getPath() for s in files.listStatus(folder) if s.getPath().getName().startswith(f"{name}-")]
-    found = [p for p in found if files.exists(hadoop.Path(p, "_SUCCESS"))]
-    newest = max(found, key=lambda p: p.getName(), default=None)
-    return None if newest is None else spark.read.parquet(newest.toString())
-
-
 def append_batch(df: DataFrame, path: str, batch_id: str, partition_col: str = "batch", split_by: Sequence[str] = ()) -> None:
     """Append ``df`` to the table at ``path`` as partition ``batch=<batch_id>``, within those of ``split_by``.
 

@@ -14,6 +14,7 @@ TABLES = (
     "energy_cleaned",      # cleaned, anomaly-labelled readings
     "reading_posts",       # ingest requests as received
     "hw_samples",          # hardware samples logged by agents
+    "sample_uploads",      # hardware samples in order of arrival
     "authorized_devices",  # device registry
     "registry_changes",    # registry add / remove requests
     "forecasts",           # fleet-wide power forecasts

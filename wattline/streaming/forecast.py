@@ -25,21 +25,14 @@ from wattline.operators import forecaster as fcast
 from wattline.operators import forecasts as fc
 from wattline.plans import forecasting as plan
 from wattline.session import materialize
-from wattline.sources.store import PartTable, append_batch, read_batches
+from wattline.sources.store import append_batch, read_batches
 from wattline.streaming.common import start
 
 SERIES = "bucket timestamp, arrived timestamp, s double, n long, s0 double, n0 long, day string, batch string"
 LEVELS = "power_w double, arrived_day date, n long, day string, batch string"
-FORECASTS = ("timestamp_to timestamp, model_version string, timestamp_from timestamp, horizon_steps int, predicted_power_w double, "
-             "predicted_co2_kg double, recommended_strategy struct<load_level:string,summary:string,recommendations:array<string>>")
 THRESHOLD_DAYS = 30
 
 
-def forecast_table(spark: SparkSession, base: str) -> PartTable:
-    """A forecast table kept by day of ``timestamp_to``."""
-    return PartTable(spark, base, FORECASTS, F.date_format("timestamp_to", "yyyy-MM-dd"))
-
-
 def _next_minute(ts: str) -> Column:
     """The first whole minute that is not before ``ts``."""
     return floor_to_minutes(F.timestamp_micros(F.unix_micros(ts) - 1), 1) + F.expr("INTERVAL 1 MINUTE")
@@ -80,7 +73,7 @@ def _spread_runs(first: int, last: int, lookback: int, window: int):
                 source = filled[np.searchsorted(filled, wanted, side="right") - 1]
                 times.append(hour + k * minute)
                 windows.append((s[source] / n[source]).tolist())
-        return pd.DataFrame({"timestamp_from": np.array(times, dtype="datetime64[us]"), "window": windows})
+        return pd.DataFrame({"timestamp_from": np.array(times, dtype="datetime64[us]"), "window": pd.Series(windows, dtype=object)})
     return build
 
 
@@ -115,7 +108,7 @@ class ForecastService:
     def __init__(self, spark: SparkSession, models: dict, out: str, first: int, last: int, model_version: str = "lstm_v1"):
         self.spark, self.models, self.out = spark, models, out
         self.first, self.last, self.model_version = first, last, model_version
-        self.table = forecast_table(spark, f"{out}/forecasts")
+        self.table = plan.forecast_table(spark, f"{out}/forecasts")
 
     def _newest(self, before: int) -> tuple[int, int]:
         """The last micro-batch below ``before`` and the minute up to which runs have been made."""
