@@ -36,7 +36,9 @@ def graded_forecasts(forecasts: DataFrame, readings: DataFrame, days: int = 30)
 
 def recommend_strategy(spark: SparkSession, root: str) -> DataFrame:
     """Every current forecast graded HIGH / MID / LOW against trailing 30-day thresholds, with advice."""
-    readings = scan_power(load(spark, root, "energy_cleaned"))
-    df = graded_forecasts(load(spark, root, "forecasts"), readings)
+    forecasts = load(spark, root, "forecasts")
+    first, last = (ts_literal(t) for t in forecasts.agg(F.min("timestamp_from").cast("string"), F.max("timestamp_from").cast("string")).first())
+    readings = scan_power(load(spark, root, "energy_cleaned"), first - F.expr("INTERVAL 30 DAYS"), last + F.expr("INTERVAL 1 MINUTE"))
+    df = graded_forecasts(forecasts, readings)
     return df.select("timestamp_to", "model_version", "predicted_power_w", "p20", "p80", "load_level", "summary",
                      "recommendations")

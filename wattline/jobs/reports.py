@@ -46,9 +46,12 @@ def forecast_model_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_kpi(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
-    """The newest forecast beside the actual power of its minute."""
-    readings = scan_power(load(spark, root, "energy_cleaned"))
-    return fc.latest_kpi(load(spark, root, "forecasts"), readings, as_of)
+    """The newest forecast beside the actual power of its minute; only readings of that minute are read."""
+    forecasts = load(spark, root, "forecasts")
+    newest = F.max_by("timestamp_from", F.struct("timestamp_to", "created_at", "model_version"))
+    minute = ts_literal(forecasts.agg(F.date_trunc("minute", newest).cast("string")).first()[0])
+    readings = scan_power(load(spark, root, "energy_cleaned"), minute, minute + F.expr("INTERVAL 1 MINUTE"))
+    return fc.latest_kpi(forecasts, readings, as_of)
 
 
 def power_thresholds(spark: SparkSession, root: str, as_of=REPORT_AS_OF, days: int = 30) -> DataFrame:

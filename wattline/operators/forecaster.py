@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from wattline.operators import lstm
 
 KEY_COL = "series_key"
-MAX_SHARD_ROWS = 8192
+SHARD_ROWS = 4096
 SPREAD = 512  # least number of partitions that keyed series are dealt over
 
 
@@ -92,9 +92,8 @@ def fit_forecaster(spark: SparkSession, seqs: DataFrame, config: TrainConfig = T
     if len(counts) > 1:
         return fit_each_key(seqs, config)
     biggest = max(t for t, _ in counts.values())
-    # Enough shards per key to keep every core busy, never fewer than MAX_SHARD_ROWS allows.
-    per_key_cores = max(1, spark.sparkContext.defaultParallelism // len(counts))
-    n_shards = shards or max(1, min(per_key_cores, -(-biggest // 512)), -(-biggest // MAX_SHARD_ROWS))
+    # The number of shards follows from the data alone, so that any cluster trains the same model.
+    n_shards = shards or -(-biggest // SHARD_ROWS)
     shard = F.pmod(F.xxhash64(F.col("seq_index"), F.lit(config.seed)), F.lit(n_shards)).cast("int")
     data = seqs.select(KEY_COL, "split", "features", "label", shard.alias("_shard"))
     # Range partitioning puts each (key, shard) in its own task; hashing would stack some together.
