@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -161,6 +162,16 @@ def test_passages_across_pieces_of_a_long_text(spark, monkeypatch):
     assert covered == [s for k in (0, 1) for s in range(k * len(text), (k + 1) * len(text) - 99)]
 
 
+def test_anchors_take_little_memory_beside_the_text():
+    raw = np.random.default_rng(4).integers(97, 123, 24 << 20, dtype=np.uint8)
+    tracemalloc.start()
+    found = repeated_text.find_anchors(raw, np.arange(0, len(raw) + 1, 4096))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["n"].sum() == len(raw) // 4096 * (4096 - 99)
+    assert peak < 4 * len(raw)
+
+
 @pytest.mark.parametrize("run", [exact_dedup.find_copies, jaccard_join.near_duplicates, repeated_text.remove_repeats])
 def test_empty_table(spark, run):
     assert run(spark.createDataFrame([], SCHEMA)).count() == 0

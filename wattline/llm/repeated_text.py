@@ -25,6 +25,7 @@ third of all documents share reaches the others once per task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -38,8 +39,10 @@ from wattline.session import materialize
 
 LENGTH = 100           # bytes of the shortest repeated string that is removed
 GRAM = 25              # bytes of an initial bucket; LENGTH is four times as long
-PART_BYTES = 64 << 20  # text whose entries one task compares; small corpora are split further, into up to 32 parts
-PIECE = 900_000        # bytes worked on at once; positions within fit 20 bits
+PART_BYTES = 16 << 20  # text whose entries one task compares; small corpora are split further, into up to 32 parts
+BATCH_BYTES = 8 << 20  # text whose entries one task holds before it sends them on
+PIECE = 200_000        # bytes worked on at once; positions within fit 20 bits
+STRINGS = 500_000      # single strings that one task holds before it sends them on
 NO_ID = np.iinfo(np.int64).max  # stands for a null id, which counts as the last
 
 _rng = np.random.default_rng(7)
@@ -75,14 +78,14 @@ def refined(grams: Grams, starts: np.ndarray) -> np.ndarray:
 
 def pieces(raw: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
     """Ranges of bytes to work on, with the offsets in them where a string of LENGTH bytes lies in one text."""
-    inside = np.zeros(len(raw) + 1, dtype=np.int32)
     ends = np.maximum(bounds[1:] - LENGTH + 1, bounds[:-1])
-    np.add.at(inside, bounds[:-1], 1)
-    np.add.at(inside, ends, -1)
-    inside = np.cumsum(inside[:-1]) > 0
     for at in range(0, len(raw), PIECE):
         stop = min(at + PIECE, len(raw))
-        starts = np.flatnonzero(inside[at:stop])
+        texts = slice(np.searchsorted(bounds, at, side="right") - 1, np.searchsorted(bounds, stop))
+        change = np.zeros(stop - at + 1, dtype=np.int32)
+        np.add.at(change, np.maximum(bounds[:-1][texts], at) - at, 1)
+        np.add.at(change, np.clip(ends[texts], at, stop) - at, -1)
+        starts = np.flatnonzero(np.cumsum(change[:-1]) > 0)
         if len(starts):
             yield at, min(stop + LENGTH, len(raw)), starts
 
@@ -121,38 +124,72 @@ def first_of_each(name: np.ndarray, doc: np.ndarray, text: np.ndarray, start: np
     return order, (doc != doc[head]) | (text != text[head]) | (start != start[head])
 
 
-def _pack(part: np.ndarray, parts: int, kind: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per part with its share of each column as bytes."""
+_MARK = {"doc": np.int64, "text": np.int64, "start": np.int32, "n": np.int32}
+_ENTRY = {"name": np.uint64, "whole": np.uint64, **_MARK}
+_ENTRY_SCHEMA = "part int, kind int, " + ", ".join(f"{c} binary" for c in _ENTRY)
+_MARK_SCHEMA = "part int, kind int, " + ", ".join(f"{c} binary" for c in _MARK)
+TO_COMPARE, REPEATED, UNCLEAR = 0, 1, 2  # kinds of entries and marks
+
+
+def _pack(part: np.ndarray, parts: int, kind: int, names: dict[str, type], **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per part with its share of each column as bytes; columns that are not given are empty."""
     order = np.argsort(part, kind="stable")
     edges = np.searchsorted(part[order], np.arange(parts + 1))
     filled = np.flatnonzero(np.diff(edges))
     arrays = [pa.array(filled, pa.int32()), pa.array(np.full(len(filled), kind), pa.int32())]
-    for values in columns.values():
-        values = values[order]
+    for name, dtype in names.items():
+        values = columns[name][order].astype(dtype) if name in columns else order[:0]
         arrays.append(pa.array([values[edges[p]:edges[p + 1]].tobytes() for p in filled], pa.binary()))
-    return pa.RecordBatch.from_arrays(arrays, names=["part", "kind", *columns])
+    return pa.RecordBatch.from_arrays(arrays, names=["part", "kind", *names])
 
 
-def _unpack(rows: pd.DataFrame, **kinds: type) -> list[np.ndarray]:
+def _unpack(rows: pd.DataFrame, kinds: dict[str, type]) -> list[np.ndarray]:
     return [np.frombuffer(b"".join(rows[c]), dtype=t) for c, t in kinds.items()]
 
 
-_ENTRY = {"name": np.uint64, "whole": np.uint64, "doc": np.int64, "text": np.int64, "start": np.int64, "n": np.int32}
-_ENTRY_SCHEMA = "part int, kind int, " + ", ".join(f"{c} binary" for c in _ENTRY)
-_MARK = {"doc": np.int64, "text": np.int64, "start": np.int64, "n": np.int32}
-_MARK_SCHEMA = "part int, kind int, " + ", ".join(f"{c} binary" for c in _MARK)
-TO_COMPARE, REPEATED, UNCLEAR = 0, 1, 2  # kinds of entries and marks
-
-
 def _by_text(doc: np.ndarray, text: np.ndarray, parts: int) -> np.ndarray:
     return (mix(doc.astype(np.uint64) ^ text.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
 
 
+class Strings:
+    """The single strings of marked places, identified many places at a time."""
+
+    def __init__(self):
+        self.held, self.size = 0, 0
+        self.bytes, self.places, self.ids = [], [], []
+
+    def add(self, raw: np.ndarray, doc_id: int, text_hash: int, start: np.ndarray, n: np.ndarray) -> None:
+        for first, count in zip(start.tolist(), n.tolist()):
+            if self.size + count + LENGTH > PIECE:
+                self._identify()
+            self.bytes.append(raw[first:first + count - 1 + LENGTH])
+            self.places.append((doc_id, text_hash, first, count))
+            self.held += count
+            self.size += count - 1 + LENGTH
+
+    def _identify(self) -> None:
+        if not self.bytes:
+            return
+        doc, text, first, n = np.array(self.places, dtype=np.int64).T
+        within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        begins = np.cumsum(n - 1 + LENGTH) - (n - 1 + LENGTH)
+        ids = refined(Grams(np.concatenate(self.bytes)), np.repeat(begins, n) + within)
+        self.ids.append((ids, np.repeat(doc, n), np.repeat(text, n), (np.repeat(first, n) + within).astype(np.int32)))
+        self.bytes, self.places, self.size = [], [], 0
+
+    def take(self) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Identifiers and marks of all strings added since the last call."""
+        self._identify()
+        ids, *marks = (np.concatenate(c) for c in zip(*self.ids))
+        self.held, self.ids = 0, []
+        return ids, [*marks, np.ones(len(ids), dtype=np.int32)]
+
+
 class Marks:
     """Marked strings, to be looked up by the id and the hash of their text."""
 
     def __init__(self, rows: pd.DataFrame):
-        columns = _unpack(rows, **_MARK)
+        columns = _unpack(rows, _MARK)
         order = np.lexsort((columns[1], columns[0]))
         self.doc, self.text, self.start, self.n = (c[order] for c in columns)
 
@@ -164,35 +201,44 @@ class Marks:
         return self.start[a:b], self.n[a:b]
 
 
-def _entries(name, whole, doc, text, start, n, parts) -> Iterator[pa.RecordBatch]:
-    """Entries to compare elsewhere, and those that repeat another one of this task."""
-    order, again = first_of_each(whole, doc, text, start)
-    for kind, chosen in ((TO_COMPARE, order[~again]), (REPEATED, order[again])):
-        part = (mix(name[chosen]) % np.uint64(parts)).astype(np.int64) if kind == TO_COMPARE else _by_text(doc[chosen], text[chosen], parts)
-        yield _pack(part, parts, kind, name=name[chosen], whole=whole[chosen], doc=doc[chosen], text=text[chosen],
-                    start=start[chosen], n=n[chosen].astype(np.int32))
+def merged(doc: np.ndarray, text: np.ndarray, start: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
+    """Marks that continue the one before them become one with it."""
+    new = np.ones(len(doc), dtype=bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (text[1:] != text[:-1]) | (start[1:] != start[:-1] + n[:-1])
+    first = np.flatnonzero(new)
+    return [doc[first], text[first], start[first], np.add.reduceat(n, first) if len(first) else n]
+
+
+def _entries(whole: np.ndarray, marks: list[np.ndarray], parts: int, name: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Entries to compare elsewhere, by ``name`` if there is one, and marks for those that repeat another one of this task.
+
+    Both keep the order of the texts, in which neighbours are alike and take little room when compressed.
+    """
+    order, again = first_of_each(whole, *marks[:3])
+    chosen = np.sort(order[~again])
+    columns = dict(zip(_MARK, (c[chosen] for c in marks)), whole=whole[chosen]) | ({} if name is None else {"name": name[chosen]})
+    part = (mix(columns.get("name", columns["whole"])) % np.uint64(parts)).astype(np.int64)
+    yield _pack(part, parts, TO_COMPARE, _ENTRY, **columns)
+    repeated = merged(*(c[np.sort(order[again])] for c in marks))
+    yield _pack(_by_text(*repeated[:2], parts), parts, REPEATED, _ENTRY, **dict(zip(_MARK, repeated)))
 
 
 def _settle(rows: pd.DataFrame, parts: int) -> pd.DataFrame:
     """Marks for the entries of one part: repeated ones, and those that need a closer look."""
-    passed = rows[rows["kind"] == REPEATED]
-    _, _, *known = _unpack(passed, **_ENTRY)
-    name, whole, doc, text, start, n = _unpack(rows[rows["kind"] == TO_COMPARE], **_ENTRY)
-    order, again = first_of_each(whole, doc, text, start)
-    name, whole, doc, text, start, n = (a[order] for a in (name, whole, doc, text, start, n))
-    first = np.flatnonzero(~again)
-    first = first[np.lexsort((whole[first], name[first]))]
-    a, b = name[first], whole[first]
-    differs = (a[1:] == a[:-1]) & (b[1:] != b[:-1])  # one bucket, two identifiers
-    unclear = np.zeros(len(first), dtype=bool)
-    _, bucket = np.unique(a, return_inverse=True)
-    mixed = np.zeros(len(first) + 1, dtype=bool)
-    mixed[bucket[1:][differs]] = True
-    unclear = mixed[bucket] if len(first) else unclear
+    known = _unpack(rows[rows["kind"] == REPEATED], _MARK)
+    name, whole, *marks = _unpack(rows[rows["kind"] == TO_COMPARE], _ENTRY)
+    order, again = first_of_each(whole, *marks[:3])
+    unclear = order[:0]
+    if len(name):  # buckets with several identifiers
+        first = order[~again]
+        first = first[np.argsort(name[first], kind="stable")]
+        a, b = name[first], whole[first]
+        low = np.flatnonzero(np.append(True, a[1:] != a[:-1]))
+        size = np.diff(np.append(low, len(first)))
+        unclear = np.sort(first[np.repeat(b[low] != b[low + size - 1], size)])
     out = []
-    for kind, columns in ((REPEATED, known), (REPEATED, [c[again] for c in (doc, text, start, n)]),
-                          (UNCLEAR, [c[first][unclear] for c in (doc, text, start, n)])):
-        out.append(_pack(_by_text(*columns[:2], parts), parts, kind, **dict(zip(_MARK, columns))).to_pandas())
+    for kind, columns in ((REPEATED, known), (REPEATED, [c[np.sort(order[again])] for c in marks]), (UNCLEAR, [c[unclear] for c in marks])):
+        out.append(_pack(_by_text(*columns[:2], parts), parts, kind, _MARK, **dict(zip(_MARK, columns))).to_pandas())
     return pd.concat(out)
 
 
@@ -202,6 +248,13 @@ def _parts(texts: DataFrame) -> int:
     return max(1, min(32, size // (4 << 20)), size // PART_BYTES)
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in runs with about BATCH_BYTES of text each."""
+    bounds = text_bytes(batch["text"])[1]
+    cuts = np.unique(np.concatenate([[0], np.searchsorted(bounds, np.arange(BATCH_BYTES, bounds[-1], BATCH_BYTES)), [len(batch)]]))
+    return (batch.slice(a, b - a) for a, b in zip(cuts.tolist(), cuts[1:].tolist()))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Cut from every text the bytes covered by a LENGTH-byte string that also starts earlier.
 
@@ -218,18 +271,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     parts = _parts(texts)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(_slices, batches)):
             raw, bounds = text_bytes(batch["text"])
             found = find_anchors(raw, bounds)
             if not len(found["first"]):
                 continue
             at = np.searchsorted(bounds, found["first"], side="right") - 1
-            yield from _entries(found["gram"], found["whole"], batch["doc_id"].to_numpy()[at],
-                                batch["text_hash"].to_numpy()[at], found["first"] - bounds[at], found["n"], parts)
+            yield from _entries(found["whole"], [batch["doc_id"].to_numpy()[at], batch["text_hash"].to_numpy()[at],
+                                                 found["first"] - bounds[at], found["n"]], parts, found["gram"])
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=1)
-        for batch in batches:
+        for batch in chain.from_iterable(map(_slices, batches)):
             packed = [packer.compress(t) for t in batch["text"].cast(pa.binary()).to_pylist()]
             part = _by_text(batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy(), parts)
             yield pa.RecordBatch.from_arrays(
@@ -242,24 +295,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def look_closer(texts: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
         """Entries for each single string of unclear anchors, by their own identifiers."""
         reader, rows, marked = zstandard.ZstdDecompressor(), [], Marks(marks)
-        waiting, held = [], 0
+        found = Strings()
         texts = texts.drop_duplicates(["doc_id", "text_hash"])
-        for k, (doc_id, text_hash, packed) in enumerate(zip(texts["doc_id"], texts["text_hash"], texts["packed"])):
+        for doc_id, text_hash, packed in zip(texts["doc_id"], texts["text_hash"], texts["packed"]):
             start, n = marked.of(doc_id, text_hash)
             if len(start):
-                raw = np.frombuffer(reader.decompress(packed), dtype=np.uint8)
-                for first, count in zip(start, n):
-                    grams = Grams(raw[first:first + count - 1 + LENGTH])
-                    waiting.append((refined(grams, np.arange(count)), np.full(count, doc_id),
-                                    np.full(count, text_hash), np.arange(first, first + count)))
-                    held += count
-            if waiting and (held > 2_000_000 or k == len(texts) - 1):
-                name, of, text, at = (np.concatenate(c) for c in zip(*waiting))
-                rows += [e.to_pandas() for e in _entries(name, name, of, text, at, np.ones(len(at)), parts)]
-                waiting, held = [], 0
-        if waiting:
-            name, of, text, at = (np.concatenate(c) for c in zip(*waiting))
-            rows += [e.to_pandas() for e in _entries(name, name, of, text, at, np.ones(len(at)), parts)]
+                found.add(np.frombuffer(reader.decompress(packed), dtype=np.uint8), doc_id, text_hash, start, n)
+            if found.held > STRINGS:
+                rows += [e.to_pandas() for e in _entries(*found.take(), parts)]
+        if found.held:
+            rows += [e.to_pandas() for e in _entries(*found.take(), parts)]
         return pd.concat(rows) if rows else pd.DataFrame(columns=["part", "kind", *_ENTRY])
 
     def cut(texts: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
