@@ -87,3 +87,25 @@ def test_forecaster_trains_and_forecasts_runs(spark):
     assert abs(late.last_reading_age_s - 50.0) < 1e-6
     early = out[dt.datetime(2026, 2, 1, 0, 5)]
     assert early.status == "insufficient_data" and early.points == 5 and early.predicted_power_w is None
+
+
+def test_what_training_returns_to_the_driver_does_not_grow_with_the_shards(spark, monkeypatch):
+    filled = ser.fill_gaps(ser.resample_power(_readings(spark, 200), 1))
+    seqs = (ser.chronological_split(ser.make_sequences(filled, 12)).withColumn(fcast.KEY_COL, fcast.series_key([]))
+            .selectExpr(fcast.KEY_COL, "seq_index", "split", "transform(features, x -> x / 250) AS features", "label / 250 AS label")).cache()
+    frame = type(seqs)
+    collect, returned = frame.collect, []
+
+    def counted(df):
+        rows = collect(df)
+        returned.append(sum(len(v) for row in rows for v in row if isinstance(v, (bytes, bytearray))))
+        return rows
+
+    monkeypatch.setattr(frame, "collect", counted)
+    sent = []
+    for shards in (1, 4):
+        returned.clear()
+        model = fcast.fit_forecaster(spark, seqs, fcast.TrainConfig(hidden=8, epochs=1, batch=32), shards)["{}"]
+        assert np.isfinite(model["val_loss"])
+        sent.append(sum(returned))
+    assert sent[0] == sent[1] > 0

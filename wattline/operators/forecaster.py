@@ -2,10 +2,11 @@
 
 Training is data parallel: sequences are split into shards by a seeded hash
 of their index; every epoch the driver broadcasts the weights and optimiser
-state, each shard trains one local pass on an executor, and the driver
-averages the results weighted by shard size (McMahan et al., 2017).  Only
-weight vectors and one-row losses reach the driver.  With keys, every key
-trains its own model in the same jobs.
+state, each shard trains one local pass on an executor, and the executors
+average the results weighted by shard size (McMahan et al., 2017), a slice of
+the weights at a time.  Only the averages and one-row losses reach the driver,
+however many shards there are.  With keys, every key trains its own model in
+the same jobs.
 
 A model is a table of one row per key: the flat weights plus the scaler
 (min and max watts) fitted on that key's series.
@@ -25,6 +26,7 @@ from wattline.operators import lstm
 
 KEY_COL = "series_key"
 SHARD_ROWS = 4096
+SLICE = 4096  # weights that one task averages at once
 SPREAD = 512  # least number of partitions that keyed series are dealt over
 
 
@@ -74,6 +76,21 @@ def _to_arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return x, y
 
 
+def _sliced(key: str, shard: int, n: int, params: np.ndarray, state: lstm.AdamState) -> pd.DataFrame:
+    """What a shard of ``n`` sequences learned: its weights and optimiser state in slices."""
+    whole = np.concatenate([params, state.m, state.v])
+    slices = [whole[at:at + SLICE].tobytes() for at in range(0, len(whole), SLICE)]
+    return pd.DataFrame({KEY_COL: key, "slice": range(len(slices)), "shard": shard, "n": n, "t": state.t, "weights": slices})
+
+
+def _average(rows: pd.DataFrame) -> pd.DataFrame:
+    """The mean of one slice over all shards, weighted by their sequences and added in the order of the shards."""
+    rows = rows.sort_values("shard")
+    share = rows["n"].to_numpy(dtype=np.float64)
+    mean = sum(w * np.frombuffer(b, dtype=np.float64) for w, b in zip(share / share.sum(), rows["weights"]))
+    return rows[[KEY_COL, "slice"]].head(1).assign(t=rows["t"].max(), weights=mean.tobytes())
+
+
 def fit_forecaster(spark: SparkSession, seqs: DataFrame, config: TrainConfig = TrainConfig(),
                    shards: int | None = None) -> dict[str, dict]:
     """Train one model per ``series_key`` on scaled sequences.
@@ -124,24 +141,19 @@ def fit_forecaster(spark: SparkSession, seqs: DataFrame, config: TrainConfig = T
                 x, y = _to_arrays(pdf)
                 rng = np.random.default_rng([seed, epoch, sh])
                 params, _ = lstm.train_epoch(shp, params.copy(), state, x, y, batch, rng)
-                yield pd.DataFrame({KEY_COL: [key], "n": [len(y)], "params": [params.tobytes()],
-                                    "m": [state.m.tobytes()], "v": [state.v.tobytes()], "t": [state.t]})
+                yield _sliced(key, sh, len(y), params, state)
 
         # Each partition already holds whole shards (range partitioned, checkpointed); mapping over
         # partitions avoids a shuffle that adaptive execution would merge into one task.
-        rows = train.mapInPandas(one_epoch, f"{KEY_COL} string, n long, params binary, m binary, "
-                                            "v binary, t long").collect()
+        averages = (train.mapInPandas(one_epoch, f"{KEY_COL} string, slice int, shard int, n long, t long, weights binary")
+                    .groupBy(KEY_COL, "slice").applyInPandas(_average, f"{KEY_COL} string, slice int, t long, weights binary"))
         merged: dict[str, list] = {}
-        for r in rows:
+        for r in sorted(averages.collect(), key=lambda r: r.slice):
             merged.setdefault(r[KEY_COL], []).append(r)
         for key, parts in merged.items():
-            w = np.array([p.n for p in parts], dtype=np.float64)
-            w = w / w.sum()
             s = states[key]
-            vec = lambda b: np.frombuffer(b, dtype=np.float64)
-            s.params = sum(wi * vec(p.params) for wi, p in zip(w, parts))
-            s.adam = lstm.AdamState(sum(wi * vec(p.m) for wi, p in zip(w, parts)),
-                                    sum(wi * vec(p.v) for wi, p in zip(w, parts)), max(p.t for p in parts))
+            s.params, m, v = np.split(np.frombuffer(b"".join(p.weights for p in parts), dtype=np.float64), 3)
+            s.adam = lstm.AdamState(m, v, parts[0].t)
             s.epochs_run += 1
         bc.unpersist()
         losses = validation_loss(spark, val, {k: states[k].params for k in merged}, config.hidden)
