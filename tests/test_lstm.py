@@ -1,5 +1,7 @@
 """The numpy LSTM kernel: gradient check and learning a periodic series."""
 
+import tracemalloc
+
 import numpy as np
 
 from wattline.operators import lstm
@@ -53,3 +55,15 @@ def test_repeated_windows_count_as_often_as_they_occur():
     same_loss, same_grad = lstm.loss_and_grad(shape, flat, shorter, labels, np.float64, weight / weight.mean())
     assert np.isclose(loss, same_loss) and np.allclose(grad, same_grad)
     assert np.allclose(lstm.mse(shape, flat, x, y), lstm.mse(shape, flat, shorter, labels, weight=weight))
+
+
+def test_predicting_many_windows_takes_little_memory():
+    shape = lstm.Shape()
+    flat = lstm.init_params(shape, 5)
+    x = np.random.default_rng(5).random((5_000, 72))
+    tracemalloc.start()
+    found = lstm.predict(shape, flat, x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(found[[0, 700, 4_999]], lstm.predict(shape, flat, x[[0, 700, 4_999]]))
+    assert peak < 50e6

@@ -103,8 +103,10 @@ def _steps_first(x: np.ndarray, hsz: int, dtype) -> np.ndarray:
     return states
 
 
-def predict(shape: Shape, flat: np.ndarray, x: np.ndarray, dtype=np.float64) -> np.ndarray:
-    """Predictions for ``x`` of shape (batch, steps) or (batch, steps, inputs)."""
+def predict(shape: Shape, flat: np.ndarray, x: np.ndarray, dtype=np.float64, chunk: int = 512) -> np.ndarray:
+    """Predictions for ``x`` of shape (batch, steps) or (batch, steps, inputs), computed in chunks that bound the states held."""
+    if len(x) > chunk:
+        return np.concatenate([predict(shape, flat, x[s:s + chunk], dtype, chunk) for s in range(0, len(x), chunk)])
     p = shape.unpack(flat.astype(dtype))
     hsz = shape.hidden
     kernel, states = _kernel(p), _steps_first(x, hsz, dtype)
