@@ -4,6 +4,7 @@ import os
 import random
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,6 +32,16 @@ def test_ids_equal_the_tokenizers_library(spark):
     assert bpe.digest_tokens(docs.limit(0), vocabulary).collect() == []
 
 
+def test_ids_are_looked_up_and_joined_without_a_python_number_each():
+    encoder = bpe.Encoder(bpe.read_vocabulary())
+    text = "the cat, the café <|endoftext|> the cat"
+    first = encoder.encode(text)
+    encoder.encode_word = None  # every piece is known by now
+    assert isinstance(first, bytes) and encoder.encode(text[text.index(" "):]) == first[4:]
+    counts, ids = encoder.encode_all(pa.array([text, None, "", " cat"]))
+    assert counts.tolist() == [len(first) // 4, 0, 0, 1] and ids.tobytes() == first + first[-4:]
+
+
 def test_ids_that_are_no_text_decode_with_replacement(spark):
     docs = spark.createDataFrame([([127, 200],), (None,)], "ids array<int>")
     assert [r.decoded for r in bpe.decode_ids(docs, bpe.read_vocabulary()).collect()][1] == ""

@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -75,7 +75,7 @@ class Encoder:
                 self.automaton.add_word(raw[name].decode("latin-1"), (len(raw[name]), token))
         self.automaton.make_automaton()
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.pieces, self.words = Recent(), Recent()  # ids of pieces that follow a space, and of pre-tokens
+        self.pieces, self.words = Recent(), Recent()  # ids, packed, of pieces that follow a space, and of pre-tokens
         self.find_words = regex.compile(PATTERN).findall
         self.find_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.token_bytes = pa.array(self.tokens, pa.binary())
@@ -112,8 +112,8 @@ class Encoder:
         self.pairs[pair] = result
         return result
 
-    def encode_word(self, word: str) -> list[int]:
-        """Token ids of one pre-token."""
+    def encode_word(self, word: str) -> bytes:
+        """Token ids of one pre-token, packed."""
         text = word.encode("utf-8", "surrogatepass").decode("latin-1")
         last: list = [None] * (len(text) + 1)
         before = [0] * (len(text) + 1)
@@ -135,43 +135,53 @@ class Encoder:
             ids.append(last[at])
             at = before[at]
         ids.reverse()
-        return ids
+        return array("i", ids).tobytes()
 
-    def encode_piece(self, piece: str) -> list[int]:
-        """Token ids of a piece of text that starts and ends at borders between pre-tokens."""
-        ids: list[int] = []
+    def encode_piece(self, piece: str) -> bytes:
+        """Token ids, packed, of a piece of text that starts and ends at borders between pre-tokens."""
+        ids = []
         for word in self.find_words(piece):
             found = self.words[word]
             if found is None:
                 found = self.encode_word(word)
                 if len(word) <= CACHED_LENGTH:
                     self.words.put(word, found)
-            ids += found
-        return ids
+            ids.append(found)
+        return b"".join(ids)
 
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a whole text; special tokens written in it keep their own id.
+    def encode(self, text: str) -> bytes:
+        """Token ids of a whole text, packed as 32-bit integers; special tokens written in it keep their own id.
 
         A pre-token always starts at a space before a character that is not
         white space, so the text is cut there and repeated pieces are looked up.
         """
-        ids: list[int] = []
+        ids: list[bytes] = []
         pieces = self.pieces
         parts = self.find_special.split(text) if self.special and any(s in text for s in self.special) else [text]
         for part in parts:
             if part in self.special:
-                ids.append(self.special[part])
+                ids.append(array("i", [self.special[part]]).tobytes())
                 continue
-            cut = part.split(" ") if _SPACE_RUN.search(part) is None else _WORD_SPACE.split(part)
-            ids += self.encode_piece(cut[0])
-            for piece in cut[1:]:
-                found = pieces[piece]
+            first, *cut = part.split(" ") if _SPACE_RUN.search(part) is None else _WORD_SPACE.split(part)
+            ids.append(self.encode_piece(first))
+            known = [*map(pieces.get, cut)]
+            for at, found in enumerate(known):
                 if found is None:
-                    found = self.encode_piece(" " + piece)
-                    if len(piece) <= CACHED_LENGTH:
-                        pieces.put(piece, found)
-                ids += found
-        return ids
+                    piece = cut[at]
+                    found = pieces[piece]
+                    if found is None:
+                        # letters alone are one pre-token
+                        found = (self.encode_word if piece.isascii() and piece.isalpha() else self.encode_piece)(" " + piece)
+                        if len(piece) <= CACHED_LENGTH:
+                            pieces.put(piece, found)
+                    known[at] = found
+            ids += known
+        return b"".join(ids)
+
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """How many tokens each text has, null ones none, and the ids of all texts in a row."""
+        ids = [self.encode(text) if text else b"" for text in texts.to_pylist()]
+        return np.fromiter(map(len, ids), np.int64, len(ids)) // 4, np.frombuffer(b"".join(ids), np.int32)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """Texts of a list column of ids; null lists give empty texts."""
@@ -230,8 +240,8 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_c
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one vocabulary file, about 2 MB
 
     def convert(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(shared.value)
-        return pa.array([encoder.encode(t) if t else [] for t in texts.to_pylist()], pa.list_(pa.int32()))
+        counts, ids = _encoder(shared.value).encode_all(texts)
+        return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), pa.array(ids))
 
     return _add_column(docs, text_col, ids_col, "array<int>", convert)
 
@@ -273,9 +283,7 @@ def digest_tokens(docs: DataFrame, vocabulary: str, text_col: str = "text") -> D
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids = [encoder.encode(text) if text else [] for text in part.column(part.num_columns - 1).to_pylist()]
-                counts = np.fromiter(map(len, ids), np.int64, len(ids))
-                codes = np.fromiter(chain.from_iterable(ids), np.int32, counts.sum())
+                counts, codes = encoder.encode_all(part.column(part.num_columns - 1))
                 written = [sha256(text[:-1]).hexdigest() for text in joined_runs(encoder.written, codes, counts)]
                 decoded = [sha256(valid(text)).hexdigest() for text in joined_runs(encoder.token_bytes, codes, counts)]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(counts), pa.array(written, pa.string()),
