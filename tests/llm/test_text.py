@@ -1,5 +1,6 @@
 """Tokenizing, toxicity scores and page texts."""
 
+import gc
 import os
 import random
 from hashlib import sha256
@@ -47,6 +48,35 @@ def test_ids_that_are_no_text_decode_with_replacement(spark):
     assert [r.decoded for r in bpe.decode_ids(docs, bpe.read_vocabulary()).collect()][1] == ""
 
 
+def test_workers_free_the_encoder_when_they_turn_to_other_jobs(spark):
+    def count_encoders(batches):
+        rows = sum(batch.num_rows for batch in batches)
+        gc.collect()
+        found = sum(type(x).__name__ == "Encoder" and hasattr(x, "automaton") for x in gc.get_objects())
+        yield pa.RecordBatch.from_arrays([pa.array([rows]), pa.array([found])], names=["n", "encoders"])
+
+    docs = spark.range(0, 800, 1, 8).selectExpr("id", "concat('text ', id) text")
+    assert bpe.encode_texts(docs, bpe.read_vocabulary()).where("size(ids) > 0").count() == 800
+    assert docs.mapInArrow(count_encoders, "n long, encoders long").agg(F.sum("n"), F.sum("encoders")).first()[:] == (800, 0)
+
+
+def test_texts_are_sent_to_workers_once(spark):
+    """Unless the new column replaces them."""
+    docs = spark.createDataFrame([(1, "a b", 0.5)], "doc_id long, text string, toxicity double")
+    model = toxicity.Model(toxicity.log_probabilities(toxicity.count_letters(docs)), {})
+    vocabulary = bpe.read_vocabulary()
+    for name, added in (("toxicity", toxicity.score_documents(docs, model)), ("ids", bpe.encode_texts(docs, vocabulary)),
+                        ("n_tokens", bpe.digest_tokens(docs, vocabulary))):
+        plan = added._jdf.queryExecution().analyzed().children().head()
+        assert name in added.columns and [c.name() for c in _items(plan.output())].count("text") == 1
+    replaced = toxicity.score_documents(docs, model, "text")
+    assert replaced.columns == ["doc_id", "toxicity", "text"] and replaced.first().text == 0.0
+
+
+def _items(seq) -> list:
+    return [seq.apply(k) for k in range(seq.size())]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up documents; the insults in one half are the toxic ones."""

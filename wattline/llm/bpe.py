@@ -14,6 +14,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
 from hashlib import sha256
 
 import ahocorasick
@@ -24,6 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattline.llm.columns import with_source
 from wattline.llm.joined_bytes import joined_runs
 from wattline.llm.recent import Recent
 
@@ -197,16 +199,19 @@ class Encoder:
             return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
 
 
-_encoders: dict[int, Encoder] = {}
+class Vocabulary:
+    """A tokenizer file's content to broadcast.
 
+    A worker builds its encoder once and keeps it with the broadcast value, so
+    that both are gone when the worker turns to other jobs.
+    """
+
+    def __init__(self, content: str):
+        self.content = content
 
-def _encoder(content: str) -> Encoder:
-    """One encoder per worker process and vocabulary."""
-    key = hash(content)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = Encoder(content)
-    return _encoders[key]
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.content)
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -219,16 +224,17 @@ def _add_column(df: DataFrame, source: str, name: str, kind: str, convert) -> Da
     """``df`` with column ``name`` computed from ``source`` batch by batch; a column of that name is replaced."""
     kept = df.drop(name)
     schema = kept.select("*", F.lit(None).cast(kind).alias(name)).schema
+    sent, place = with_source(df, source, name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             step = 500
             for at in range(0, batch.num_rows, step):
                 part = batch.slice(at, step)
-                found = convert(part.column(part.num_columns - 1))
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], found], names=[*part.schema.names[:-1], name])
+                found = convert(part.column(place))
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(schema) - 1], found], names=schema.names)
 
-    return kept.select("*", df[source]).mapInArrow(run, schema)
+    return sent.mapInArrow(run, schema)
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
@@ -237,10 +243,10 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_c
     Null and empty texts give an empty array; a column already named
     ``ids_col`` is replaced; all other columns and repeated rows stay.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one vocabulary file, about 2 MB
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary))  # one vocabulary file, about 2 MB
 
     def convert(texts: pa.Array) -> pa.Array:
-        counts, ids = _encoder(shared.value).encode_all(texts)
+        counts, ids = shared.value.encoder.encode_all(texts)
         return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), pa.array(ids))
 
     return _add_column(docs, text_col, ids_col, "array<int>", convert)
@@ -251,10 +257,10 @@ def decode_ids(df: DataFrame, vocabulary: str, ids_col: str = "ids", text_col: s
 
     Bytes that are not UTF-8 become U+FFFD; null ids give an empty text.
     """
-    shared = df.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = df.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary))
 
     def convert(ids: pa.Array) -> pa.Array:
-        return _encoder(shared.value).decode(ids)
+        return shared.value.encoder.decode(ids)
 
     return _add_column(df, ids_col, text_col, "string", convert)
 
@@ -267,9 +273,10 @@ def digest_tokens(docs: DataFrame, vocabulary: str, text_col: str = "text") -> D
     the others, and repeated rows, stay.
     """
     names = ["n_tokens", "ids_sha256", "decoded_sha256"]
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary))
     kept = docs.drop(*names)
     schema = kept.select("*", F.lit(0).cast("long").alias(names[0]), *[F.lit("").alias(name) for name in names[1:]]).schema
+    sent, place = with_source(docs, text_col, *names)
 
     def valid(text: bytes) -> bytes:
         try:
@@ -279,14 +286,14 @@ def digest_tokens(docs: DataFrame, vocabulary: str, text_col: str = "text") -> D
             return text.decode("utf-8", "replace").encode()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        encoder = shared.value.encoder
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                counts, codes = encoder.encode_all(part.column(part.num_columns - 1))
+                counts, codes = encoder.encode_all(part.column(place))
                 written = [sha256(text[:-1]).hexdigest() for text in joined_runs(encoder.written, codes, counts)]
                 decoded = [sha256(valid(text)).hexdigest() for text in joined_runs(encoder.token_bytes, codes, counts)]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(counts), pa.array(written, pa.string()),
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(schema) - 3], pa.array(counts), pa.array(written, pa.string()),
                                                   pa.array(decoded, pa.string())], names=schema.names)
 
-    return kept.select("*", docs[text_col]).mapInArrow(run, schema)
+    return sent.mapInArrow(run, schema)

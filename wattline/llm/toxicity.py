@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattline.llm.columns import with_source
 from wattline.llm.recent import Recent
 from wattline.session import materialize
 
@@ -71,7 +72,7 @@ def count_letters(docs: DataFrame, text_col: str = "text") -> np.ndarray:
             for text in batch["text"].to_pylist():
                 for at in range(0, len(text), 1 << 20):
                     waiting.append(f"  {text[at:at + (1 << 20)].lower()}  ")
-                    if len(waiting) >= 200 or len(waiting[-1]) > 100_000:
+                    if len(waiting) >= 200 or len(waiting[-1]) > 100_000 or sum(map(len, waiting)) > 1_000_000:
                         add()
         if waiting:
             add()
@@ -238,14 +239,16 @@ def _add_scores(docs: DataFrame, model: Model, name: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)  # fixed-size letter table and at most MAX_EVIDENCE words
     kept = docs.drop(name)
     schema = kept.select("*", F.lit(0.0).alias(name)).schema
+    sent, place = with_source(docs, "text", name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rate = shared.value.strength if name == "strength" else shared.value.score
         for batch in batches:
-            found = pa.array([rate(t or "") for t in batch.column("__text").to_pylist()], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], found], names=[*batch.schema.names[:-1], name])
+            texts = batch.column(place)
+            found = [rate(t or "") for at in range(0, len(texts), 500) for t in texts.slice(at, 500).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(schema) - 1], pa.array(found, pa.float64())], names=schema.names)
 
-    return kept.select("*", docs["text"].alias("__text")).mapInArrow(run, schema)
+    return sent.mapInArrow(run, schema)
 
 
 def score_documents(docs: DataFrame, model: Model, score_col: str = "toxicity") -> DataFrame:
